@@ -40,6 +40,11 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(day.cast("int"))
 
 
+def utc_wall_clock(ts: Column | str) -> Column:
+    """Wall-clock time of an instant in UTC, as a zone-less timestamp."""
+    return _wall_clock(ts, "UTC")
+
+
 def _wall_clock(ts: Column | str, zone: str) -> Column:
     """Wall-clock time of an instant in ``zone``, as a zone-less timestamp."""
     local = _col(ts).cast("timestamp_ntz")

@@ -200,11 +200,12 @@ def running_total_by_date(events: DataFrame) -> DataFrame:
     )
 
 
-def daily_summary(events: DataFrame, as_of=None) -> DataFrame:
+def daily_summary(events: DataFrame, as_of=None, prior_total=None) -> DataFrame:
     """Per (batch, event date): the batch's share of the day, and the running total over batches.
 
     ``running_total`` counts every amount of every batch up to and including
-    the row's batch, all dates, so it is equal on all rows of a batch.
+    the row's batch, all dates, so it is equal on all rows of a batch;
+    ``prior_total`` carries in the total of batches processed earlier.
     """
     ev = ensure_event_time(events)
     cells = ev.groupBy("batch_id", "event_date").agg(
@@ -212,6 +213,8 @@ def daily_summary(events: DataFrame, as_of=None) -> DataFrame:
     )
     per_batch = cells.groupBy("batch_id").agg(F.coalesce(F.sum("_total"), F.lit(0)).alias("_batch_total"))
     run = running_sum(per_batch, "batch_id", "_batch_total", "_running", batch_bucket()).select("batch_id", "_running")
+    if prior_total is not None:
+        run = run.withColumn("_running", F.col("_running") + F.lit(prior_total).cast("decimal(18,2)"))
     joined = cells.join(run, "batch_id")
     out = joined.select(
         "batch_id",

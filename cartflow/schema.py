@@ -106,6 +106,11 @@ COUNTRIES = ["US", "CA", "UK", "DE", "FR"]
 CITIES = ["New York", "Los Angeles", "Toronto", "London", "Berlin", "Paris"]
 DEVICE_TYPES = ["Desktop", "Mobile", "Tablet"]
 
+def extend(schema: T.StructType, *fields: tuple[str, T.DataType]) -> T.StructType:
+    """A new schema: ``schema`` followed by ``fields``; the original is left unchanged."""
+    return T.StructType(list(schema.fields) + [T.StructField(n, t, True) for n, t in fields])
+
+
 CURRENCY = "USD"
 MAX_DISCOUNT_PERCENT = 25
 TOPIC = "shop.purchase-events"
