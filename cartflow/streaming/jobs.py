@@ -31,6 +31,7 @@ EVERY_10_SECONDS = {"processingTime": "10 seconds"}
 LATENESS_MINUTES = 10
 LATENESS = f"{LATENESS_MINUTES} minutes"
 WINDOW = "1 minute"
+WINDOW_MICROS = 60_000_000
 
 
 def _start(writer, checkpoint: str, trigger: dict, name: str | None = None) -> StreamingQuery:
@@ -209,11 +210,13 @@ def start_window_totals_watermarked(events: DataFrame, out_dir: str, checkpoint:
 def start_watermark_side_output(events: DataFrame, out_dir: str, checkpoint: str, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Writes the rows a one-minute windowed aggregate with a 10-minute watermark would drop as too late.
 
-    The watermark in force for a micro-batch is the largest event time of all
-    earlier micro-batches less the allowance; a row is dropped when its
-    window ends at or before it. Each micro-batch records its largest event
-    time in a small ledger beside the output, keyed by micro-batch id, so a
-    replayed batch sees the same watermark.
+    As in Spark's stateful operators, input rows of micro-batch N are judged
+    against the watermark in force for micro-batch N-1: the largest event
+    time of micro-batches up to N-2, less the allowance. A row is dropped
+    when its one-minute window ends at or before that instant. Each
+    micro-batch records its largest event time in a small ledger beside the
+    output, keyed by micro-batch id, so a replayed batch sees the same
+    watermark.
     """
     spark = events.sparkSession
     ledger_path = f"{out_dir}/max_event_time"
@@ -221,14 +224,15 @@ def start_watermark_side_output(events: DataFrame, out_dir: str, checkpoint: str
     def side_output(batch: DataFrame, micro_batch: int) -> None:
         ev = ensure_event_time(batch).where(F.col("event_timestamp").isNotNull())
         seen = read_or_empty(spark, ledger_path, "max_event_time timestamp, micro_batch int")
-        # One value: the largest event time of the earlier micro-batches.
-        latest = seen.where(F.col("micro_batch") < micro_batch).agg(F.max("max_event_time").alias("m")).first()["m"]
-        window_end = F.window("event_timestamp", WINDOW)["end"]
+        # One value: the largest event time up to two micro-batches back.
+        latest = seen.where(F.col("micro_batch") < micro_batch - 1).agg(F.max("max_event_time").alias("m")).first()["m"]
+        us = F.unix_micros("event_timestamp")
+        window_end_us = us - F.pmod(us, F.lit(WINDOW_MICROS)) + F.lit(WINDOW_MICROS)
         if latest is None:
             dropped = ev.where(F.lit(False))
         else:
             watermark = latest - dt.timedelta(minutes=LATENESS_MINUTES)
-            dropped = ev.where(window_end <= F.lit(watermark))
+            dropped = ev.where(window_end_us <= F.unix_micros(F.lit(watermark)))
         overwrite_partitions(dropped.withColumn("micro_batch", F.lit(micro_batch)), f"{out_dir}/dropped", ["micro_batch"])
         high = ev.agg(F.max("event_timestamp").alias("max_event_time")).withColumn("micro_batch", F.lit(micro_batch))
         overwrite_partitions(high.where(F.col("max_event_time").isNotNull()), ledger_path, ["micro_batch"])
