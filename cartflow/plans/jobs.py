@@ -116,3 +116,10 @@ def purchase_producer(spark: SparkSession, base_dir: str, rate: float = PRODUCER
     events = generate_purchases(spark, n, GENERATOR_SEED, GENERATOR_START, price_bands(spark, base_dir), rate=rate)
     write_records(encode_events(events), fmt="parquet", path=f"{root}/topic")
     return spark.read.parquet(f"{root}/topic")
+
+
+def encode_purchase_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Encodes the landed events as keyed JSON messages and publishes them to a folder standing in for the topic."""
+    root = run_dir(spark, "encode_purchase_events")
+    write_records(encode_events(purchase_events(spark, base_dir)), fmt="parquet", path=f"{root}/topic")
+    return spark.read.parquet(f"{root}/topic")

@@ -20,20 +20,12 @@ CORRUPT_COLUMN = "corrupt_record"
 _CORRUPT_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [T.StructField(CORRUPT_COLUMN, T.StringType(), True)])
 # Every field read as raw text: non-null exactly when the key is present with a
 # non-null JSON value, whatever its type.
-_RAW_SCHEMA = T.StructType(
-    [
-        T.StructField(f.name, T.StringType(), True)
-        if f.name != "location"
-        else T.StructField(
-            "location",
-            T.StructType([T.StructField("country", T.StringType()), T.StructField("city", T.StringType())]),
-        )
-        for f in EVENT_SCHEMA.fields
-    ]
-)
+# Every field read as raw text: non-null exactly when the key is present with a
+# non-null JSON value, whatever its type. Any well-formed object fits, so the
+# corrupt-record column is set only for values that are not JSON objects.
 _PROBE = "__cartflow_unparsed"
+_RAW_SCHEMA = T.StructType([T.StructField(f.name, T.StringType(), True) for f in EVENT_SCHEMA.fields] + [T.StructField(_PROBE, T.StringType(), True)])
 _PROBE_SCHEMA = T.StructType([T.StructField(_PROBE, T.StringType(), True)])
-_RAW_LOCATION_TEXT = T.StructType([T.StructField("location", T.StringType(), True)])
 
 
 def value_text(value: Column | str = "value") -> Column:
@@ -78,33 +70,33 @@ def decode_records(records: DataFrame, keep: tuple[str, ...] = ("topic", "partit
     return flat.select(*EVENT_FIELDS, "event_timestamp", "event_date", *extra, *[f"record_{k}" for k in keep])
 
 
-def bad_fields(value: Column | str = "value") -> Column:
+def raw_fields(value: Column | str = "value") -> Column:
+    """The value parsed with every field as text, plus the probe column set for non-objects."""
+    return F.from_json(value_text(value), _RAW_SCHEMA, {"columnNameOfCorruptRecord": _PROBE})
+
+
+def typed_fields(value: Column | str = "value") -> Column:
+    """The value parsed against the event schema, kept whole.
+
+    The explicit parse mode stops Catalyst from splitting the parse into one
+    narrowed parse per field referenced, which would read each value once
+    per field.
+    """
+    return F.from_json(value_text(value), EVENT_SCHEMA, {"mode": "PERMISSIVE"})
+
+
+def bad_fields(raw: Column, typed: Column) -> Column:
     """Names of the fields whose JSON value does not fit the event schema.
 
-    In schema order; ``location.country`` / ``location.city`` for a bad inner
-    value, and NaN or infinite prices, totals and discounts count as bad. A
-    field is judged only when present with a non-null value. Meant for values
-    that are well-formed JSON objects.
+    ``raw`` comes from ``raw_fields`` and ``typed`` from ``typed_fields``,
+    each parsed once. In schema order; ``location`` when it is not an
+    object; NaN or infinite prices, totals and discounts count as bad. A
+    field is judged only when present with a non-null value. Meant for
+    values that are well-formed JSON objects.
     """
-    text = value_text(value)
-    typed = F.from_json(text, EVENT_SCHEMA)
-    raw = F.from_json(text, _RAW_SCHEMA)
-    loc_text = F.from_json(text, _RAW_LOCATION_TEXT)["location"]
     checks = []
     for f in EVENT_SCHEMA.fields:
         name = f.name
-        if name == "location":
-            loc_present = loc_text.isNotNull()
-            loc_is_object = raw["location"].isNotNull()
-            checks.append(F.when(loc_present & ~loc_is_object, F.lit("location")))
-            for inner in ("country", "city"):
-                checks.append(
-                    F.when(
-                        raw["location"][inner].isNotNull() & typed["location"][inner].isNull(),
-                        F.lit(f"location.{inner}"),
-                    )
-                )
-            continue
         bad = raw[name].isNotNull() & typed[name].isNull()
         if isinstance(f.dataType, T.DoubleType):
             v = typed[name]
@@ -113,11 +105,16 @@ def bad_fields(value: Column | str = "value") -> Column:
     return F.array_compact(F.array(*checks))
 
 
+def is_object(raw: Column) -> Column:
+    """True when ``raw`` (from ``raw_fields``) came from a well-formed JSON object."""
+    return raw.isNotNull() & raw[_PROBE].isNull()
+
+
 def is_object_text(value: Column | str = "value") -> Column:
     """True when the value is a well-formed JSON object."""
     text = value_text(value)
     probe = F.from_json(text, _PROBE_SCHEMA, {"columnNameOfCorruptRecord": _PROBE})
-    return text.isNotNull() & (F.length(text) > 0) & probe.isNotNull() & probe[_PROBE].isNull()
+    return (F.length(text) > 0) & probe.isNotNull() & probe[_PROBE].isNull()
 
 
 def encode_events(events: DataFrame) -> DataFrame:

@@ -23,14 +23,34 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over the cluster when its scan has fewer splits than there are cores.
+
+    A small table stored as one Parquet row group is read by a single task,
+    which leaves CPU-heavy per-row work (JSON parsing, pattern checks) on one
+    core. Only then are rows dealt round-robin over ``defaultParallelism``
+    tasks and checkpointed (lazily, to the session's checkpoint folder): the
+    checkpoint ends the plan there, so Catalyst cannot push a filter on
+    parsed values back into the single scan task. A large table already has
+    enough splits and is left as it is, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    from cartflow.plans.workspace import work_dir
+
+    work_dir(df.sparkSession)
+    return df.repartition(cores).checkpoint(eager=False)
+
+
 def purchase_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decoded events as landed, one row per delivery, with ``batch_id`` and ``arrived_at``."""
     return read_table(spark, base_dir, PURCHASE_EVENTS)
 
 
 def purchase_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The purchase topic's messages in Kafka's record layout."""
-    return read_table(spark, base_dir, PURCHASE_RECORDS)
+    """The purchase topic's messages in Kafka's record layout, spread for parsing."""
+    return spread(read_table(spark, base_dir, PURCHASE_RECORDS))
 
 
 def prior_ledger(spark: SparkSession, base_dir: str) -> DataFrame:

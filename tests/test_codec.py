@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from cartflow.plans import topic
 from cartflow.schema import EVENT_FIELDS, EVENT_SCHEMA, RECORD_SCHEMA
-from cartflow.sources.codec import decode_events, encode_events
-from cartflow.sources.tables import table_path
+from cartflow.sources.codec import decode_events, decode_records, encode_events
+from cartflow.sources.tables import purchase_records, table_path
 from tests import pyref
 
 
@@ -26,20 +26,19 @@ def _records(sf):
 
 
 def test_decode_matches_python_rules(spark, sf001):
-    rows = topic.decode_purchase_records(spark, sf001).collect()
+    rows = decode_records(purchase_records(spark, sf001), keep=("partition", "offset")).collect()
+    by_key = {(r["record_partition"], r["record_offset"]): r for r in rows}
     records = _records(sf001)
-    got = {}
-    for r in spark.read.parquet(table_path(sf001, "purchase_records")).select("partition", "offset").collect():
-        got.setdefault("order", []).append((r[0], r[1]))
-    # Decoding keeps the record order of a single-file scan.
-    assert len(rows) == len(records)
-    for row, rec in zip(rows, records):
+    assert len(rows) == len(records) == len(by_key)
+    for rec in records:
+        row = by_key[(rec["partition"], rec["offset"])]
         fields, ts, day, _, _ = pyref.decode(rec["value"])
         values = [tuple(row["location"]) if f == "location" and row["location"] is not None else row[f] for f in EVENT_FIELDS]
         for name, a, b in zip(EVENT_FIELDS, values, fields):
             assert _same(a, b), (name, a, b, rec["value"])
         assert row["event_timestamp"] == ts
         assert row["event_date"] == day
+    assert topic.decode_purchase_records(spark, sf001).count() == len(records)
 
 
 def test_quarantine_reasons_match_python_rules(spark, sf001):
@@ -54,11 +53,15 @@ def test_quarantine_reasons_match_python_rules(spark, sf001):
 
 
 def test_keep_corrupt_marks_exactly_the_unclean_values(spark, sf001):
-    rows = topic.decode_keep_corrupt(spark, sf001).select("corrupt_record").collect()
-    for row, rec in zip(rows, _records(sf001)):
+    rows = decode_records(purchase_records(spark, sf001), keep=("partition", "offset"), keep_corrupt=True).collect()
+    got = {(r["record_partition"], r["record_offset"]): r["corrupt_record"] for r in rows}
+    for rec in _records(sf001):
         _, _, _, _, reason = pyref.decode(rec["value"])
         expected = None if reason in (None, "empty") else bytes(rec["value"]).decode("utf-8")
-        assert row["corrupt_record"] == expected
+        assert got[(rec["partition"], rec["offset"])] == expected
+    assert topic.decode_keep_corrupt(spark, sf001).where("corrupt_record is not null").count() == sum(
+        1 for v in got.values() if v is not None
+    )
 
 
 def test_check_types_names_bad_fields(spark, sf001):
