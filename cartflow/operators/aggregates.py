@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cartflow.functions.money import amount, half_up_ratio, money_double
 from cartflow.functions.time import zone_date
 from cartflow.operators.enrich import with_event_time, with_processing_time
-from cartflow.operators.running import batch_bucket, date_bucket, running_sum
+from cartflow.operators.running import batch_bucket, checkpointed, date_bucket, running_sum
 
 
 def ensure_event_time(events: DataFrame) -> DataFrame:
@@ -208,8 +208,8 @@ def daily_summary(events: DataFrame, as_of=None, prior_total=None) -> DataFrame:
     ``prior_total`` carries in the total of batches processed earlier.
     """
     ev = ensure_event_time(events)
-    cells = ev.groupBy("batch_id", "event_date").agg(
-        F.sum(amount()).alias("_total"), F.count("event_id").alias("transaction_count")
+    cells = checkpointed(
+        ev.groupBy("batch_id", "event_date").agg(F.sum(amount()).alias("_total"), F.count("event_id").alias("transaction_count"))
     )
     per_batch = cells.groupBy("batch_id").agg(F.coalesce(F.sum("_total"), F.lit(0)).alias("_batch_total"))
     run = running_sum(per_batch, "batch_id", "_batch_total", "_running", batch_bucket()).select("batch_id", "_running")

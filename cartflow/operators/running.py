@@ -6,6 +6,10 @@ neighbouring values: each bucket gets its own ordered window, a small table
 of per-bucket sums gives every bucket its starting offset, and the two are
 joined back. Only the per-bucket table (one row per bucket) is ever ordered
 as a whole.
+
+The keyed input (already aggregated: one row per key) feeds both branches,
+so it is checkpointed once to the session's checkpoint folder; without that
+Spark would recompute it, scanning the source once per branch.
 """
 
 from __future__ import annotations
@@ -19,6 +23,14 @@ BATCHES_PER_BUCKET = 8640
 DAYS_PER_BUCKET = 366
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialised in the shared checkpoint folder, for an aggregate read by several branches."""
+    from cartflow.plans.workspace import work_dir
+
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def batch_bucket(col: str = "batch_id") -> Column:
     return F.floor(F.col(col) / F.lit(BATCHES_PER_BUCKET))
 
@@ -34,7 +46,7 @@ def running_sum(df: DataFrame, order_col: str, value_col: str, out_col: str, buc
     must be non-decreasing in ``order_col``. Rows with a null ``order_col``
     get no running value and are dropped.
     """
-    keyed = df.where(F.col(order_col).isNotNull()).withColumn("_bucket", bucket)
+    keyed = checkpointed(df.where(F.col(order_col).isNotNull()).withColumn("_bucket", bucket))
     in_bucket = Window.partitionBy("_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = keyed.withColumn("_within", F.sum(F.coalesce(F.col(value_col), F.lit(0))).over(in_bucket))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

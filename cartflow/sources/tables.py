@@ -23,6 +23,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def spread_rows(df: DataFrame) -> DataFrame:
+    """``df`` dealt round-robin over all cores when it has fewer partitions than cores; else unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def spread(df: DataFrame) -> DataFrame:
     """``df`` spread over the cluster when its scan has fewer splits than there are cores.
 

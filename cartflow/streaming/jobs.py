@@ -21,9 +21,10 @@ from pyspark.sql.utils import AnalysisException
 
 from cartflow.functions.money import amount, money_double
 from cartflow.operators.aggregates import _day_columns, _day_figures, category_breakdown, ensure_event_time
-from cartflow.operators.running import batch_bucket, running_sum
+from cartflow.operators.running import batch_bucket, checkpointed, running_sum
 from cartflow.schema import BATCH_EPOCH, BATCH_SECONDS, extend
 from cartflow.sources.codec import decode_records
+from cartflow.sources.tables import spread_rows
 from cartflow.streaming.sinks import overwrite_partitions, replace_table
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -258,7 +259,7 @@ def start_consumer_report(records: DataFrame, out_dir: str, checkpoint: str, tri
     from cartflow.operators.report import preview_details
 
     def report(batch: DataFrame, micro_batch: int) -> None:
-        decoded = decode_records(batch, keep=("timestamp",)).withColumn("batch_id", step_id("record_timestamp"))
+        decoded = decode_records(spread_rows(batch), keep=("timestamp",)).withColumn("batch_id", step_id("record_timestamp"))
         decoded = decoded.persist()
         try:
             if decoded.isEmpty():
@@ -284,8 +285,10 @@ def read_consumer_report(spark: SparkSession, out_dir: str) -> DataFrame:
     Cells written by different micro-batches for the same step are merged
     first, so the report is right however the topic was cut into triggers.
     """
-    cells = spark.read.parquet(f"{out_dir}/cells").groupBy("batch_id", "event_date").agg(
-        F.sum("total").alias("_total"), F.sum("transaction_count").alias("transaction_count")
+    cells = checkpointed(
+        spark.read.parquet(f"{out_dir}/cells")
+        .groupBy("batch_id", "event_date")
+        .agg(F.sum("total").alias("_total"), F.sum("transaction_count").alias("transaction_count"))
     )
     steps = cells.groupBy("batch_id").agg(F.coalesce(F.sum("_total"), F.lit(0)).alias("_step_total"))
     run = running_sum(steps, "batch_id", "_step_total", "_running", batch_bucket()).select("batch_id", "_running")
