@@ -28,6 +28,9 @@ _RAW_SCHEMA = T.StructType([T.StructField(f.name, T.StringType(), True) for f in
 _PROBE_SCHEMA = T.StructType([T.StructField(_PROBE, T.StringType(), True)])
 
 
+_QUOTED_NON_FINITE = '"(unit_price|total_amount|discount_percentage)":"(NaN|Infinity|-Infinity)"'
+
+
 def value_text(value: Column | str = "value") -> Column:
     """The message value as UTF-8 text."""
     v = F.col(value) if isinstance(value, str) else value
@@ -126,5 +129,8 @@ def encode_events(events: DataFrame) -> DataFrame:
     empty, so Kafka spreads keyless events over partitions.
     """
     body = F.to_json(F.struct(*[F.col(f) for f in EVENT_FIELDS]), {"ignoreNullFields": "false"})
+    # Spark quotes non-finite doubles ("NaN"); write them as the bare tokens
+    # NaN / Infinity / -Infinity so they read back as numbers, not text.
+    body = F.regexp_replace(body, _QUOTED_NON_FINITE, '"$1":$2')
     key = F.nullif(F.col("customer_id"), F.lit(""))
     return events.select(key.cast("binary").alias("key"), body.cast("binary").alias("value"))

@@ -125,3 +125,16 @@ def test_decode_handles_odd_values(spark):
         assert all(out[i][f] is None for f in EVENT_FIELDS)
     assert out[9]["product_name"] == "Café" and out[9]["currency"] == "Café"
     assert RECORD_SCHEMA["value"].dataType.typeName() == "binary"
+
+
+def test_non_finite_numbers_are_written_as_number_tokens(spark):
+    df = spark.createDataFrame([(float("nan"), float("inf"), float("-inf"), 'x","unit_price":"NaN')], "unit_price double, total_amount double, discount_percentage double, product_name string")
+    full = df.select(*[F.col(f) if f in df.columns else F.lit(None).cast(t.dataType).alias(f) for f, t in zip(EVENT_FIELDS, EVENT_SCHEMA.fields)])
+    text = encode_events(full).select(F.col("value").cast("string")).first()[0]
+    assert '"unit_price":NaN' in text and '"total_amount":Infinity' in text and '"discount_percentage":-Infinity' in text
+    assert 'x\\",\\"unit_price\\":\\"NaN' in text
+    back = decode_events(encode_events(full)).first()
+    assert math.isnan(back["unit_price"]) and back["total_amount"] == float("inf") and back["discount_percentage"] == float("-inf")
+    assert back["product_name"] == 'x","unit_price":"NaN'
+    obj, _ = pyref.load_object(text.encode())
+    assert math.isnan(obj["unit_price"])
