@@ -15,16 +15,17 @@ from pyspark.sql import DataFrame
 from cartflow.schema import TOPIC
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str], cluster: bool = True) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Writes ``df`` under ``path``, replacing only the partitions it has rows for.
 
-    Rows are clustered on the partition columns first so each partition gets
-    one file rather than one per writing task; pass ``cluster=False`` when a
-    partition can be too large for one task.
+    Rows are rebalanced on the partition columns first: adaptive execution
+    keeps a small partition in one task (one file) and splits a large one
+    over several tasks by size, so neither tiny files nor one oversized
+    writer task result, even when every row shares one partition value.
     """
-    clustered = df.repartition(*partition_by) if cluster else df
     (
-        clustered.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
