@@ -224,3 +224,17 @@ def daily_summary(events: DataFrame, as_of=None, prior_total=None) -> DataFrame:
         money_double("_running").alias("running_total"),
     )
     return with_processing_time(out, as_of)
+
+
+def channel_breakdown(events: DataFrame) -> DataFrame:
+    """Total, purchase count and average amount per (order source, payment method); nulls form their own groups."""
+    agg = events.groupBy("order_source", "payment_method").agg(
+        F.sum(amount()).alias("_total"), F.count(amount()).alias("_amounts"), F.count("event_id").alias("transaction_count")
+    )
+    return agg.select(
+        "order_source",
+        "payment_method",
+        money_double("_total").alias("channel_total"),
+        "transaction_count",
+        half_up_ratio(F.col("_total"), F.col("_amounts").cast("decimal(20,0)"), 2).cast("double").alias("average_amount"),
+    )

@@ -206,3 +206,13 @@ def drop_duplicate_events(spark: SparkSession, base_dir: str) -> DataFrame:
 def clean_daily_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily statistics over trustworthy events, each id once."""
     return quality.clean_daily_stats(_events(spark, base_dir))
+
+
+def top_customers(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Per event date, the k customers who spent most."""
+    return ranking.top_customers(_events(spark, base_dir), k)
+
+
+def channel_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Totals, counts and average amounts per order source and payment method."""
+    return agg.channel_breakdown(_events(spark, base_dir))
