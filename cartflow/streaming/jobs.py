@@ -186,11 +186,21 @@ def start_drop_duplicates(events: DataFrame, out_dir: str, checkpoint: str, trig
     return _start(writer, checkpoint, trigger)
 
 
-def watermarked_window_totals(events: DataFrame) -> DataFrame:
-    """One-minute window totals that close once the watermark (max event time less 10 minutes) passes them."""
+def with_lateness(events: DataFrame, delay: str = LATENESS) -> DataFrame:
+    """Events with parsed event time and a watermark ``delay`` behind the largest event time seen.
+
+    Stateful operators downstream drop input older than the watermark and
+    evict state it has passed; rows without a readable event time are left
+    out, since no lateness can be judged for them.
+    """
     ev = ensure_event_time(events).where(F.col("event_timestamp").isNotNull())
+    return ev.withWatermark("event_timestamp", delay)
+
+
+def watermarked_window_totals(events: DataFrame, delay: str = LATENESS) -> DataFrame:
+    """One-minute window totals that close once the watermark (max event time less ``delay``) passes them."""
     agg = (
-        ev.withWatermark("event_timestamp", LATENESS)
+        with_lateness(events, delay)
         .groupBy(F.window("event_timestamp", WINDOW).alias("w"))
         .agg(F.sum(amount()).alias("_total"), F.count("event_id").alias("window_count"))
     )
@@ -317,3 +327,44 @@ def start_batch_report(events: DataFrame, out_dir: str, checkpoint: str, as_of=N
         write_batch_report(batch, out_dir, micro_batch, as_of=as_of, prior_total=prior)
 
     return _start(events.writeStream.foreachBatch(report), checkpoint, trigger)
+
+
+def start_publish(
+    messages: DataFrame,
+    checkpoint: str,
+    fmt: str = "kafka",
+    options: dict[str, str] | None = None,
+    path: str | None = None,
+    trigger: dict = EVERY_10_SECONDS,
+) -> StreamingQuery:
+    """Publishes a stream of ``key``/``value`` messages to the topic, or to a folder standing in for it.
+
+    Kafka's sink is at-least-once: a failed task is retried, so a message may
+    be sent twice but is never dropped; the checkpoint records what was sent.
+    """
+    writer = messages.writeStream.format(fmt).options(**(options or {}))
+    if path is not None:
+        writer = writer.option("path", path)
+    return _start(writer, checkpoint, trigger)
+
+
+def start_producer(
+    spark: SparkSession,
+    rate: float,
+    max_events: int,
+    seed: int,
+    start,
+    bands: DataFrame,
+    checkpoint: str,
+    fmt: str = "kafka",
+    options: dict[str, str] | None = None,
+    path: str | None = None,
+    trigger: dict = EVERY_10_SECONDS,
+) -> StreamingQuery:
+    """Generates purchases at ``rate`` per second up to ``max_events`` and publishes each as a keyed message."""
+    from cartflow.sources.codec import encode_events
+    from cartflow.sources.generate import generate_purchase_stream
+
+    rows = max(1, int(rate * 10))
+    events = generate_purchase_stream(spark, rate, max_events, seed, start, bands, rows_per_batch=rows)
+    return start_publish(encode_events(events), checkpoint, fmt, options, path, trigger)

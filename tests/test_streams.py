@@ -143,3 +143,24 @@ def test_consumer_report_over_record_files(spark, scratch_dir, sf0001):
     totals = [next(iter(by_step[s])) for s in steps]
     assert totals == sorted(totals) or min(r["daily_total"] or 0 for r in rows) < 0
     assert len(rows) >= len(steps)
+
+
+def test_producer_stream_publishes_exactly_the_generated_events(spark, scratch_dir, sf0001):
+    import datetime as dt
+
+    from cartflow.sources.codec import decode_events, encode_events
+    from cartflow.sources.generate import generate_purchases
+    from cartflow.sources.tables import price_bands
+
+    bands = price_bands(spark, sf0001)
+    start = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    topic_dir, chk = os.path.join(scratch_dir, "topic"), os.path.join(scratch_dir, "chk")
+    query = jobs.start_producer(spark, 5.0, 23, 3, start, bands, chk, fmt="parquet", path=topic_dir, trigger={"processingTime": "0 seconds"})
+    try:
+        jobs.wait_for_rows(query, 23)
+    finally:
+        query.stop()
+    published = spark.read.parquet(topic_dir)
+    expected = encode_events(generate_purchases(spark, 23, 3, start, bands, rate=5.0))
+    assert sorted(map(tuple, published.collect())) == sorted(map(tuple, expected.collect()))
+    assert decode_events(published).where("event_timestamp is null").count() == 0
