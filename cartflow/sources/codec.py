@@ -134,3 +134,17 @@ def encode_events(events: DataFrame) -> DataFrame:
     body = F.regexp_replace(body, _QUOTED_NON_FINITE, '"$1":$2')
     key = F.nullif(F.col("customer_id"), F.lit(""))
     return events.select(key.cast("binary").alias("key"), body.cast("binary").alias("value"))
+
+
+def keep_flagged(df: DataFrame, flag: str) -> DataFrame:
+    """Rows of ``df`` whose ``flag`` column is not null, without a filter Catalyst could push down.
+
+    ``flag`` is computed from a parsed value. A filter on it would be pushed
+    below the projection that parses, and Catalyst would inline the parse
+    into the filter once for every field the flag reads. Exploding a
+    zero-or-one element array drops the same rows while the parse runs once
+    per row in its own projection.
+    """
+    others = [c for c in df.columns if c != flag]
+    one_or_none = F.when(F.col(flag).isNotNull(), F.array(F.col(flag))).otherwise(F.array())
+    return df.select(*others, F.explode(one_or_none).alias(flag)).select(*df.columns)
