@@ -10,7 +10,8 @@ from cartflow.functions.money import (
 from cartflow.functions.time import (
     format_utc_seconds,
     parse_event_time,
-    session_time_zone,
+    iso_utc_text,
+    utc_wall_clock,
     utc_date,
     zone_date,
 )
@@ -23,7 +24,8 @@ __all__ = [
     "half_up_ratio",
     "money_double",
     "parse_event_time",
-    "session_time_zone",
+    "iso_utc_text",
+    "utc_wall_clock",
     "utc_date",
     "zone_date",
 ]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The accepted shape of event-time text: date, 'T', time to the second, an
@@ -16,11 +16,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def session_time_zone() -> str:
-    spark = SparkSession.getActiveSession()
-    return spark.conf.get("spark.sql.session.timeZone") if spark else "UTC"
-
-
 def parse_event_time(text: Column | str) -> Column:
     """The instant an ISO-8601 event-time text denotes, or null.
 
@@ -41,21 +36,30 @@ def utc_date(ts: Column | str) -> Column:
 
 
 def utc_wall_clock(ts: Column | str) -> Column:
-    """Wall-clock time of an instant in UTC, as a zone-less timestamp."""
-    return _wall_clock(ts, "UTC")
+    """Wall-clock time of an instant in UTC, as a zone-less timestamp.
 
-
-def _wall_clock(ts: Column | str, zone: str) -> Column:
-    """Wall-clock time of an instant in ``zone``, as a zone-less timestamp."""
-    local = _col(ts).cast("timestamp_ntz")
-    return F.convert_timezone(F.lit(session_time_zone()), F.lit(zone), local)
+    Built as the epoch plus an exact day-time interval, so no session-zone
+    conversion (and no daylight-saving gap or overlap) is involved.
+    """
+    us = F.unix_micros(_col(ts))
+    days = F.call_function("div", us - F.pmod(us, F.lit(_MICROS_PER_DAY)), F.lit(_MICROS_PER_DAY))
+    secs = (F.pmod(us, F.lit(_MICROS_PER_DAY)).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return epoch + F.make_dt_interval(days.cast("int"), F.lit(0), F.lit(0), secs)
 
 
 def zone_date(ts: Column | str, zone: str) -> Column:
-    """The calendar date of an instant as seen in ``zone`` (an id or an offset)."""
-    return F.to_date(_wall_clock(ts, zone))
+    """The calendar date of an instant as seen in ``zone`` (an id or an offset such as ``+07:00``)."""
+    return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall_clock(ts)))
 
 
 def format_utc_seconds(ts: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` in UTC with the fraction dropped, not rounded."""
-    return F.date_format(_wall_clock(ts, "UTC"), "yyyy-MM-dd HH:mm:ss")
+    return F.substring(utc_wall_clock(ts).cast("string"), 1, 19)
+
+
+def iso_utc_text(ts: Column | str) -> Column:
+    """``yyyy-MM-ddTHH:mm:ss.ffffff+00:00``: ISO-8601 text of an instant in UTC with microseconds."""
+    us = F.unix_micros(_col(ts))
+    fraction = F.lpad(F.pmod(us, F.lit(1_000_000)).cast("string"), 6, "0")
+    return F.concat(F.regexp_replace(format_utc_seconds(ts), " ", "T"), F.lit("."), fraction, F.lit("+00:00"))

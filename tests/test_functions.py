@@ -43,6 +43,7 @@ def test_event_time_parsing_ignores_the_session_zone(spark):
         "2024",
         "2024-01-15",
         "1705315845123",
+        "2024-03-10T02:30:00Z",
         " 2024-01-15T10:30:45Z",
         "2024-02-30T00:00:00Z",
         "2024-01-15T24:00:00Z",
@@ -61,7 +62,12 @@ def test_event_time_parsing_ignores_the_session_zone(spark):
     epoch = dt.datetime(1970, 1, 1)
     us = [None if r["us"] is None else epoch + dt.timedelta(microseconds=r["us"]) for r in rows]
     assert us[:3] == [dt.datetime(2024, 1, 15, 10, 30, 45, 123000), dt.datetime(2024, 1, 16, 4, 30), dt.datetime(2024, 1, 15, 10, 30, 45)]
-    assert all(u is None for u in us[3:])
+    assert us[3] is None
+    assert us[4:7] == [None, None, None]
+    assert us[7] == dt.datetime(2024, 3, 10, 2, 30)
+    # 02:30 UTC on this day falls in the Los Angeles daylight-saving gap; UTC text must not move.
+    assert rows[7]["txt"] == "2024-03-10 02:30:00" and str(rows[7]["d"]) == "2024-03-10" and str(rows[7]["z"]) == "2024-03-10"
+    assert all(u is None for u in us[8:])
     assert [str(r["d"]) for r in rows[:3]] == ["2024-01-15", "2024-01-16", "2024-01-15"]
     assert rows[0]["txt"] == "2024-01-15 10:30:45"
     assert [str(r["z"]) for r in rows[:3]] == ["2024-01-15", "2024-01-16", "2024-01-15"]
