@@ -26,10 +26,6 @@ def ensure_event_time(events: DataFrame) -> DataFrame:
     return events if "event_date" in events.columns else with_event_time(events)
 
 
-def _keys(by: Sequence[str]) -> list[str]:
-    return list(by)
-
-
 def _day_figures() -> list[Column]:
     amt = amount()
     return [
@@ -61,8 +57,8 @@ def daily_figures(events: DataFrame, date_col: Column | None = None, by: Sequenc
     ev = ensure_event_time(events)
     if date_col is not None:
         ev = ev.withColumn("event_date", date_col)
-    agg = ev.groupBy(*_keys(by), "event_date").agg(*_day_figures())
-    return agg.select(*_keys(by), "event_date", *_day_columns())
+    agg = ev.groupBy(*by, "event_date").agg(*_day_figures())
+    return agg.select(*by, "event_date", *_day_columns())
 
 
 def daily_stats(events: DataFrame, as_of=None) -> DataFrame:
@@ -80,15 +76,15 @@ def daily_stats_in_zone(events: DataFrame, zone: str) -> DataFrame:
 
 def batch_totals(events: DataFrame, by: Sequence[str] = ("batch_id",)) -> DataFrame:
     """Per batch: the sum of amounts (0 when none) and the number of rows."""
-    agg = events.groupBy(*_keys(by)).agg(F.sum(amount()).alias("_total"), F.count(F.lit(1)).alias("row_count"))
+    agg = events.groupBy(*by).agg(F.sum(amount()).alias("_total"), F.count(F.lit(1)).alias("row_count"))
     return agg.select(
-        *_keys(by), money_double(F.coalesce("_total", F.lit(0))).alias("batch_total"), "row_count"
+        *by, money_double(F.coalesce("_total", F.lit(0))).alias("batch_total"), "row_count"
     )
 
 
 def category_totals(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per category (exact text, null its own group): exact cents total and ids counted."""
-    return events.groupBy(*_keys(by), "product_category").agg(
+    return events.groupBy(*by, "product_category").agg(
         F.sum(amount()).alias("_total"), F.count("event_id").alias("transaction_count")
     )
 
@@ -96,16 +92,16 @@ def category_totals(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def category_breakdown(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Total amount and purchase count per product category."""
     return category_totals(events, by).select(
-        *_keys(by), "product_category", money_double("_total").alias("category_total"), "transaction_count"
+        *by, "product_category", money_double("_total").alias("category_total"), "transaction_count"
     )
 
 
 def category_share(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Category totals with each category's percentage of its group's total, to one decimal."""
     totals = category_totals(events, by)
-    whole = F.sum("_total").over(Window.partitionBy(*_keys(by)))
+    whole = F.sum("_total").over(Window.partitionBy(*by))
     return totals.select(
-        *_keys(by),
+        *by,
         "product_category",
         money_double("_total").alias("category_total"),
         "transaction_count",
@@ -121,10 +117,10 @@ def daily_category_totals(events: DataFrame) -> DataFrame:
 
 def average_purchase(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Total, row count, and total / rows rounded half up to cents."""
-    agg = events.groupBy(*_keys(by)).agg(F.sum(amount()).alias("_total"), F.count(F.lit(1)).alias("event_count"))
+    agg = events.groupBy(*by).agg(F.sum(amount()).alias("_total"), F.count(F.lit(1)).alias("event_count"))
     total = F.coalesce(F.col("_total"), F.lit(0).cast("decimal(18,2)"))
     return agg.select(
-        *_keys(by),
+        *by,
         money_double(total).alias("total_amount_sum"),
         "event_count",
         half_up_ratio(total, F.col("event_count").cast("decimal(20,0)"), 2).cast("double").alias("average_amount"),
@@ -134,13 +130,13 @@ def average_purchase(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def purchase_profile(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Categories seen, rows, discounted rows and the discounted share."""
     d = F.col("discount_percentage")
-    agg = events.groupBy(*_keys(by)).agg(
+    agg = events.groupBy(*by).agg(
         F.count_distinct("product_category").alias("category_count"),
         F.count(F.lit(1)).alias("event_count"),
         F.count_if((d > 0) & ~F.isnan(d)).alias("discounted_count"),
     )
     return agg.select(
-        *_keys(by),
+        *by,
         "category_count",
         "event_count",
         "discounted_count",

@@ -10,7 +10,6 @@ topic or landing folder with a processing-time trigger.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartflow.plans.workspace import run_dir

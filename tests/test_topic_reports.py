@@ -3,7 +3,6 @@
 import collections
 import datetime as dt
 import math
-import os
 from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
