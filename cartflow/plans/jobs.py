@@ -9,7 +9,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartflow.plans import stores
 from cartflow.plans.tables import REPORT_AS_OF
@@ -18,7 +17,7 @@ from cartflow.sources.codec import decode_events, encode_events
 from cartflow.sources.generate import generate_purchase_stream, generate_purchases
 from cartflow.sources.tables import price_bands, prior_ledger, purchase_events, purchase_records
 from cartflow.streaming import jobs
-from cartflow.streaming.sinks import overwrite_partitions, write_records
+from cartflow.streaming.sinks import write_records
 from cartflow.streaming.sources import read_landed_events
 
 # Dates recomputed by the reprocessing job when no range is given.
@@ -64,11 +63,11 @@ def daily_stats_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 def resume_running_total(spark: SparkSession, base_dir: str) -> DataFrame:
     """Continues a stopped run's running total from its ledger over the newly landed batches."""
     root = run_dir(spark, "resume_running_total")
-    events = purchase_events(spark, base_dir)
     ledger = prior_ledger(spark, base_dir)
-    entries = stores.ledger_entries(events, written_at=None)
-    overwrite_partitions(entries.withColumn("micro_batch", F.lit(0)), f"{root}/ledger", ["micro_batch"])
-    return stores.resumed_running_total(ledger, events)
+    events = read_landed_events(spark, base_dir, file_glob="purchase_events.parquet")
+    jobs.run_to_end(jobs.start_ledger(events, f"{root}/ledger", f"{root}/checkpoint", trigger=jobs.AVAILABLE_NOW))
+    written = spark.read.parquet(f"{root}/ledger").drop("micro_batch")
+    return stores.resumed_running_total(ledger, new_ledger=written)
 
 
 def _generator_size(spark: SparkSession, base_dir: str) -> int:

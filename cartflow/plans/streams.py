@@ -38,21 +38,22 @@ def _landed(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_landed_events(spark, base_dir, file_glob=_EVENTS_FILE)
 
 
-def _folders(spark: SparkSession, job: str) -> tuple[str, str]:
+def stream_folders(spark: SparkSession, job: str) -> tuple[str, str]:
+    """A new output folder and checkpoint folder for one run of a stream job."""
     root = run_dir(spark, job)
     return f"{root}/out", f"{root}/checkpoint"
 
 
 def daily_stats_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole-day statistics kept on the landed-events stream; each date's latest emitted row."""
-    out, chk = _folders(spark, "daily_stats_stream")
+    out, chk = stream_folders(spark, "daily_stats_stream")
     jobs.run_to_end(jobs.start_daily_stats(_landed(spark, base_dir), out, chk))
     return jobs.read_latest_emitted(spark, out, ["event_date"], _DAY_SCHEMA)
 
 
 def daily_stats_from_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole-day statistics kept on the topic stream, straight from the decoded messages."""
-    out, chk = _folders(spark, "daily_stats_from_topic")
+    out, chk = stream_folders(spark, "daily_stats_from_topic")
     records = read_record_files(spark, base_dir, file_glob=_RECORDS_FILE)
     jobs.run_to_end(jobs.start_daily_stats(decode_events(records), out, chk))
     return jobs.read_latest_emitted(spark, out, ["event_date"], _DAY_SCHEMA)
@@ -60,7 +61,7 @@ def daily_stats_from_topic(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def running_total_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """One grand total of all amounts and the row count, kept on the stream."""
-    out, chk = _folders(spark, "running_total_stream")
+    out, chk = stream_folders(spark, "running_total_stream")
     jobs.run_to_end(jobs.start_running_total(_landed(spark, base_dir), out, chk))
     schema = T.StructType([T.StructField("total_amount_sum", T.DoubleType()), T.StructField("event_count", T.LongType())])
     return jobs.read_latest_emitted(spark, out, [], schema)
@@ -68,21 +69,21 @@ def running_total_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def window_totals_stream_complete(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-minute window totals kept in complete mode; late rows still count."""
-    out, chk = _folders(spark, "window_totals_stream_complete")
+    out, chk = stream_folders(spark, "window_totals_stream_complete")
     jobs.run_to_end(jobs.start_window_totals_complete(_landed(spark, base_dir), out, chk))
     return spark.read.parquet(f"{out}/current")
 
 
 def top_categories_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The category ranking by total, rewritten in full each micro-batch."""
-    out, chk = _folders(spark, "top_categories_stream")
+    out, chk = stream_folders(spark, "top_categories_stream")
     jobs.run_to_end(jobs.start_top_categories(_landed(spark, base_dir), out, chk, k=20))
     return spark.read.parquet(f"{out}/current")
 
 
 def category_breakdown_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Category totals per landed batch, written under each batch id by the stream."""
-    out, chk = _folders(spark, "category_breakdown_stream")
+    out, chk = stream_folders(spark, "category_breakdown_stream")
     jobs.run_to_end(jobs.start_category_breakdown(_landed(spark, base_dir), out, chk))
     written = spark.read.parquet(f"{out}/by_batch")
     return written.select("batch_id", "product_category", "category_total", "transaction_count")
@@ -90,14 +91,14 @@ def category_breakdown_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def drop_duplicates_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The landed-events stream with repeated ids removed while the lateness allowance remembers them."""
-    out, chk = _folders(spark, "drop_duplicates_stream")
+    out, chk = stream_folders(spark, "drop_duplicates_stream")
     jobs.run_to_end(jobs.start_drop_duplicates(_landed(spark, base_dir), out, chk))
     return spark.read.schema(extend(LANDED_SCHEMA, *_EVENT_TIME)).parquet(f"{out}/events")
 
 
 def window_totals_watermarked(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-minute window totals emitted once the 10-minute watermark closes each window."""
-    out, chk = _folders(spark, "window_totals_watermarked")
+    out, chk = stream_folders(spark, "window_totals_watermarked")
     jobs.run_to_end(jobs.start_window_totals_watermarked(_landed(spark, base_dir), out, chk))
     schema = "window_start timestamp, window_end timestamp, window_total double, window_count bigint"
     return jobs.read_or_empty(spark, f"{out}/windows", schema)
@@ -105,7 +106,7 @@ def window_totals_watermarked(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def watermark_dropped_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows of the landed-events stream that the 10-minute watermark drops as too late."""
-    out, chk = _folders(spark, "watermark_dropped_rows")
+    out, chk = stream_folders(spark, "watermark_dropped_rows")
     jobs.run_to_end(jobs.start_watermark_side_output(_landed(spark, base_dir), out, chk))
     schema = extend(LANDED_SCHEMA, *_EVENT_TIME, ("micro_batch", T.IntegerType()))
     return jobs.read_or_empty(spark, f"{out}/dropped", schema)
@@ -113,7 +114,7 @@ def watermark_dropped_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def purchase_consumer_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The topic consumed in 10-second arrival steps: per step and event date, total, count and running total."""
-    out, chk = _folders(spark, "purchase_consumer_report")
+    out, chk = stream_folders(spark, "purchase_consumer_report")
     records = read_record_files(spark, base_dir, file_glob=_RECORDS_FILE)
     jobs.run_to_end(jobs.start_consumer_report(records, out, chk, trigger=jobs.AVAILABLE_NOW))
-    return jobs.read_consumer_report(spark, out)
+    return jobs.read_consumer_report(spark, chk)

@@ -258,16 +258,21 @@ def step_id(ts: str = "timestamp"):
 
 
 def start_consumer_report(records: DataFrame, out_dir: str, checkpoint: str, trigger: dict = EVERY_10_SECONDS) -> StreamingQuery:
-    """Consumes the topic and, per 10-second arrival step and event date, writes the batch total and count.
-
-    Each micro-batch writes its summary cells, a ten-row detail preview and a
-    category breakdown per step, and its steps' totals into a ledger beside
-    the checkpoint, all under its micro-batch id so a replay replaces them.
-    ``read_consumer_report`` turns the cells and ledger into the report with
-    the running total over steps.
+    """Consumes the topic and, per 10-second arrival step and event date, reports the step's total, count and running total.
+
+    Each micro-batch decodes its records and writes, under its micro-batch
+    id: the summary rows (with the running total so far), a ten-row detail
+    preview and a category breakdown per step into ``out_dir``, and its
+    per-(step, date) totals into a ledger kept inside the checkpoint folder.
+    Offsets and ledger thus live and move together: a replayed micro-batch
+    rewrites its own entries, and a new checkpoint starts a new ledger.
+    ``read_consumer_report`` rebuilds the report from the ledger.
     """
     from cartflow.operators.report import preview_details
 
+    spark = records.sparkSession
+    ledger = f"{checkpoint}/ledger"
+
     def report(batch: DataFrame, micro_batch: int) -> None:
         decoded = decode_records(spread_rows(batch), keep=("timestamp",)).withColumn("batch_id", step_id("record_timestamp"))
         decoded = decoded.persist()
@@ -276,41 +281,54 @@ def start_consumer_report(records: DataFrame, out_dir: str, checkpoint: str, tri
                 return
             cells = decoded.groupBy("batch_id", "event_date").agg(
                 F.sum(amount()).alias("total"), F.count("event_id").alias("transaction_count")
-            )
+            ).persist()
             tag = F.lit(micro_batch)
-            overwrite_partitions(cells.withColumn("micro_batch", tag), f"{out_dir}/cells", ["micro_batch"])
+            overwrite_partitions(cells.withColumn("micro_batch", tag), ledger, ["micro_batch"])
+            earlier = read_or_empty(spark, ledger, "batch_id bigint, total decimal(28,2), micro_batch int")
+            before = earlier.where(F.col("micro_batch") < micro_batch).agg(F.sum("total").alias("t")).first()["t"]
+            summary = _summary_rows(cells, before)
+            overwrite_partitions(summary.withColumn("micro_batch", tag), f"{out_dir}/summary", ["micro_batch"])
             overwrite_partitions(preview_details(decoded).withColumn("micro_batch", tag), f"{out_dir}/preview", ["micro_batch"])
             overwrite_partitions(
                 category_breakdown(decoded, by=("batch_id",)).withColumn("micro_batch", tag), f"{out_dir}/categories", ["micro_batch"]
             )
+            cells.unpersist()
         finally:
             decoded.unpersist()
 
     return _start(records.writeStream.foreachBatch(report), checkpoint, trigger)
 
 
-def read_consumer_report(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per step and event date: the step's total and count, and the running total over all steps so far.
-
-    Cells written by different micro-batches for the same step are merged
-    first, so the report is right however the topic was cut into triggers.
-    """
-    cells = checkpointed(
-        spark.read.parquet(f"{out_dir}/cells")
-        .groupBy("batch_id", "event_date")
-        .agg(F.sum("total").alias("_total"), F.sum("transaction_count").alias("transaction_count"))
-    )
-    steps = cells.groupBy("batch_id").agg(F.coalesce(F.sum("_total"), F.lit(0)).alias("_step_total"))
+def _summary_rows(cells: DataFrame, prior=None) -> DataFrame:
+    """Report rows from per-(step, date) totals: the running total runs over steps, all dates."""
+    steps = cells.groupBy("batch_id").agg(F.coalesce(F.sum("total"), F.lit(0)).alias("_step_total"))
     run = running_sum(steps, "batch_id", "_step_total", "_running", batch_bucket()).select("batch_id", "_running")
+    if prior is not None:
+        run = run.withColumn("_running", F.col("_running") + F.lit(prior).cast("decimal(28,2)"))
     return cells.join(run, "batch_id").select(
         "batch_id",
         "event_date",
-        money_double("_total").alias("daily_total"),
+        money_double("total").alias("daily_total"),
         F.col("transaction_count").cast("long").alias("transaction_count"),
         money_double("_running").alias("running_total"),
     )
 
 
+def read_consumer_report(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Per step and event date: the step's total and count, and the running total over all steps so far.
+
+    Rebuilt from the ledger in the checkpoint folder. Entries that different
+    micro-batches wrote for the same step are merged first, so the report is
+    right however the topic was cut into triggers.
+    """
+    cells = checkpointed(
+        spark.read.parquet(f"{checkpoint}/ledger")
+        .groupBy("batch_id", "event_date")
+        .agg(F.sum("total").alias("total"), F.sum("transaction_count").alias("transaction_count"))
+    )
+    return _summary_rows(cells)
+
+
 def start_batch_report(events: DataFrame, out_dir: str, checkpoint: str, as_of=None, trigger: dict = EVERY_10_SECONDS) -> StreamingQuery:
     """Writes the per-batch report as landed batches arrive.
 
@@ -368,3 +386,19 @@ def start_producer(
     rows = max(1, int(rate * 10))
     events = generate_purchase_stream(spark, rate, max_events, seed, start, bands, rows_per_batch=rows)
     return start_publish(encode_events(events), checkpoint, fmt, options, path, trigger)
+
+
+def start_ledger(events: DataFrame, ledger_dir: str, checkpoint: str, trigger: dict = EVERY_10_SECONDS) -> StreamingQuery:
+    """Writes each landed batch's running-total ledger entries: per (batch, date) total and ids counted.
+
+    Entries are stamped with the time they are written, and a reader keeps
+    each batch's latest write, so a batch replayed after a restart replaces
+    its earlier entry instead of being counted twice.
+    """
+    from cartflow.plans.stores import ledger_entries
+
+    def write(batch: DataFrame, micro_batch: int) -> None:
+        entries = ledger_entries(batch, written_at=None).withColumn("micro_batch", F.lit(micro_batch))
+        overwrite_partitions(entries, ledger_dir, ["micro_batch"])
+
+    return _start(events.writeStream.foreachBatch(write), checkpoint, trigger)

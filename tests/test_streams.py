@@ -133,7 +133,9 @@ def test_consumer_report_over_record_files(spark, scratch_dir, sf0001):
     os.symlink(records, os.path.join(folder, "part-0.parquet"))
     out, chk = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "chk")
     jobs.run_to_end(jobs.start_consumer_report(read_record_files(spark, folder), out, chk, trigger=jobs.AVAILABLE_NOW))
-    report = jobs.read_consumer_report(spark, out)
+    report = jobs.read_consumer_report(spark, chk)
+    live = spark.read.parquet(f"{out}/summary").drop("micro_batch")
+    assert sorted(map(tuple, live.collect()), key=str) == sorted(map(tuple, report.collect()), key=str)
     rows = report.collect()
     by_step = {}
     for r in rows:
@@ -164,3 +166,28 @@ def test_producer_stream_publishes_exactly_the_generated_events(spark, scratch_d
     expected = encode_events(generate_purchases(spark, 23, 3, start, bands, rate=5.0))
     assert sorted(map(tuple, published.collect())) == sorted(map(tuple, expected.collect()))
     assert decode_events(published).where("event_timestamp is null").count() == 0
+
+
+def test_ledger_replay_replaces_the_earlier_entry(spark, scratch_dir, sf0001):
+    from cartflow.plans import stores
+    from cartflow.sources.tables import prior_ledger
+
+    land = os.path.join(scratch_dir, "land")
+    write_batch(land, 0, [event("a", "2024-01-01T10:00:00Z", 10.50, 900000), event("b", "2024-01-02T10:00:00Z", 1.25, 900000)])
+    write_batch(land, 1, [event("c", "2024-01-02T11:00:00Z", 2.00, 900001)])
+    ledger_dir, chk = os.path.join(scratch_dir, "ledger"), os.path.join(scratch_dir, "chk")
+    jobs.run_to_end(jobs.start_ledger(_stream(spark, land), ledger_dir, chk, trigger=jobs.AVAILABLE_NOW))
+    # A failure after batch 1 wrote its entry but before it was committed: Spark runs it again.
+    os.remove(os.path.join(chk, "commits", "1"))
+    crc = os.path.join(chk, "commits", ".1.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    write_batch(land, 2, [event("d", "2024-01-01T12:00:00Z", 5.00, 900002)])
+    jobs.run_to_end(jobs.start_ledger(_stream(spark, land), ledger_dir, chk, trigger=jobs.AVAILABLE_NOW))
+    written = spark.read.parquet(ledger_dir).drop("micro_batch")
+    result = stores.resumed_running_total(prior_ledger(spark, sf0001), new_ledger=written)
+    new = {r["batch_id"]: (r["batch_total"], r["batch_count"], r["from_ledger"]) for r in result.where("batch_id >= 900000").collect()}
+    assert new == {900000: (11.75, 2, False), 900001: (2.0, 1, False), 900002: (5.0, 1, False)}
+    prior_total = prior_ledger(spark, sf0001).count() and result.where("from_ledger").agg(F.sum("batch_total")).first()[0]
+    last = result.where("batch_id = 900002").first()["running_total"]
+    assert round(last, 2) == round(prior_total + 18.75, 2)
