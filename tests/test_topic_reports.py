@@ -91,3 +91,26 @@ def test_consumer_report(spark, sf001):
         key=str,
     )
     assert got == want
+
+
+def test_late_arrivals_by_partition(spark, sf001):
+    want = collections.defaultdict(lambda: [0, 0, 0, 0, None])
+    for rec in pq.read_table(table_path(sf001, "purchase_records")).to_pylist():
+        _, ts, _, _, _ = pyref.decode(rec["value"])
+        row = want[(rec["topic"], rec["partition"])]
+        row[0] += 1
+        if ts is None:
+            continue
+        arrived = rec["timestamp"].astimezone(dt.timezone.utc).replace(tzinfo=None)
+        delay = (arrived - ts) / dt.timedelta(microseconds=1)
+        row[1] += 1
+        row[2] += delay > 600_000_000
+        row[3] += delay < 0
+        row[4] = delay if row[4] is None else max(row[4], delay)
+    got = {(r["topic"], r["partition"]): [r["record_count"], r["timed_count"], r["late_count"], r["early_count"], r["max_delay_seconds"]]
+           for r in topic.late_arrivals_by_partition(spark, sf001).collect()}
+    assert set(got) == set(want)
+    for k, w in want.items():
+        g = got[k]
+        assert g[:4] == w[:4]
+        assert math.isclose(g[4], w[4] / 1_000_000, rel_tol=1e-12)
