@@ -18,7 +18,7 @@ from cartflow.sources.generate import generate_purchase_stream, generate_purchas
 from cartflow.sources.tables import price_bands, prior_ledger, purchase_events, purchase_records
 from cartflow.streaming import jobs
 from cartflow.streaming.sinks import write_records
-from cartflow.streaming.sources import read_landed_events
+from cartflow.streaming.sources import read_landed_events, read_record_files
 
 # Dates recomputed by the reprocessing job when no range is given.
 REPROCESS_FROM = "2026-03-10"
@@ -42,7 +42,9 @@ def batch_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def land_purchase_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lands valid topic events once each, partitioned by event date; quarantines the rest."""
     root = run_dir(spark, "land_purchase_events")
-    stores.land_records(purchase_records(spark, base_dir), f"{root}/landed", f"{root}/quarantine", tag=0)
+    records = read_record_files(spark, base_dir, file_glob="purchase_records.parquet")
+    query = jobs.start_landing(records, f"{root}/landed", f"{root}/quarantine", f"{root}/checkpoint", trigger=jobs.AVAILABLE_NOW)
+    jobs.run_to_end(query)
     return stores.read_landed(spark, f"{root}/landed")
 
 

@@ -402,3 +402,18 @@ def start_ledger(events: DataFrame, ledger_dir: str, checkpoint: str, trigger: d
         overwrite_partitions(entries, ledger_dir, ["micro_batch"])
 
     return _start(events.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+def start_landing(records: DataFrame, table_dir: str, quarantine_dir: str, checkpoint: str, trigger: dict = EVERY_10_SECONDS) -> StreamingQuery:
+    """Lands each micro-batch of topic records: valid events once per id by date, failing records quarantined.
+
+    Each micro-batch merges into the landed table, so an id seen again in a
+    later batch keeps its earliest copy, and its quarantined records are
+    filed under its micro-batch id, so a replay replaces them.
+    """
+    from cartflow.plans.stores import land_records
+
+    def land(batch: DataFrame, micro_batch: int) -> None:
+        land_records(spread_rows(batch), table_dir, quarantine_dir, tag=micro_batch)
+
+    return _start(records.writeStream.foreachBatch(land), checkpoint, trigger)

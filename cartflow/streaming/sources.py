@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartflow.schema import LANDED_SCHEMA, RECORD_SCHEMA, TOPIC
 
+# Files taken per trigger when replaying a folder, so a backfill over a large
+# folder proceeds in bounded micro-batches instead of one batch of everything.
+FILES_PER_TRIGGER = 64
+
 
 def kafka_source_options(
     bootstrap_servers: str,
@@ -55,7 +59,7 @@ def read_landed_events(
     spark: SparkSession,
     path: str,
     file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Landed purchase events as a stream over a Parquet folder.
 
@@ -70,7 +74,9 @@ def read_landed_events(
     return reader.parquet(path)
 
 
-def read_record_files(spark: SparkSession, path: str, file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_record_files(
+    spark: SparkSession, path: str, file_glob: str | None = None, max_files_per_trigger: int | None = FILES_PER_TRIGGER
+) -> DataFrame:
     """The topic replayed from a Parquet folder of records, as a stream."""
     opts = {"latestFirst": "false"}
     if file_glob:
