@@ -208,7 +208,7 @@ def daily_summary(events: DataFrame, as_of=None, prior_total=None) -> DataFrame:
         ev.groupBy("batch_id", "event_date").agg(F.sum(amount()).alias("_total"), F.count("event_id").alias("transaction_count"))
     )
     per_batch = cells.groupBy("batch_id").agg(F.coalesce(F.sum("_total"), F.lit(0)).alias("_batch_total"))
-    run = running_sum(per_batch, "batch_id", "_batch_total", "_running", batch_bucket()).select("batch_id", "_running")
+    run = running_sum(per_batch, "batch_id", "_batch_total", "_running", batch_bucket(), materialize=False).select("batch_id", "_running")
     if prior_total is not None:
         run = run.withColumn("_running", F.col("_running") + F.lit(prior_total).cast("decimal(18,2)"))
     joined = cells.join(run, "batch_id")

@@ -39,14 +39,19 @@ def date_bucket(col: str = "event_date") -> Column:
     return F.floor(F.unix_date(F.col(col)) / F.lit(DAYS_PER_BUCKET))
 
 
-def running_sum(df: DataFrame, order_col: str, value_col: str, out_col: str, bucket: Column) -> DataFrame:
+def running_sum(
+    df: DataFrame, order_col: str, value_col: str, out_col: str, bucket: Column, materialize: bool = True
+) -> DataFrame:
     """Adds ``out_col``: the sum of ``value_col`` over all rows with ``order_col`` up to this row's.
 
     ``df`` must hold at most one row per ``order_col`` value, and ``bucket``
     must be non-decreasing in ``order_col``. Rows with a null ``order_col``
-    get no running value and are dropped.
+    get no running value and are dropped. Pass ``materialize=False`` when
+    ``df`` is cheap to recompute (derived from cached or checkpointed data).
     """
-    keyed = checkpointed(df.where(F.col(order_col).isNotNull()).withColumn("_bucket", bucket))
+    keyed = df.where(F.col(order_col).isNotNull()).withColumn("_bucket", bucket)
+    if materialize:
+        keyed = checkpointed(keyed)
     in_bucket = Window.partitionBy("_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = keyed.withColumn("_within", F.sum(F.coalesce(F.col(value_col), F.lit(0))).over(in_bucket))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -302,7 +302,7 @@ def start_consumer_report(records: DataFrame, out_dir: str, checkpoint: str, tri
 def _summary_rows(cells: DataFrame, prior=None) -> DataFrame:
     """Report rows from per-(step, date) totals: the running total runs over steps, all dates."""
     steps = cells.groupBy("batch_id").agg(F.coalesce(F.sum("total"), F.lit(0)).alias("_step_total"))
-    run = running_sum(steps, "batch_id", "_step_total", "_running", batch_bucket()).select("batch_id", "_running")
+    run = running_sum(steps, "batch_id", "_step_total", "_running", batch_bucket(), materialize=False).select("batch_id", "_running")
     if prior is not None:
         run = run.withColumn("_running", F.col("_running") + F.lit(prior).cast("decimal(28,2)"))
     return cells.join(run, "batch_id").select(
