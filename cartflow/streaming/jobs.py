@@ -50,7 +50,12 @@ def run_to_end(query: StreamingQuery, timeout_seconds: float | None = None) -> N
 
 
 def wait_for_rows(query: StreamingQuery, rows: int, poll_seconds: float = 0.2) -> None:
-    """Blocks until ``query`` has taken in ``rows`` input rows (for capped generator streams)."""
+    """Blocks until ``query`` has taken in ``rows`` input rows (for capped generator streams).
+
+    Stopping the query afterwards may cancel a trigger in flight; such a
+    trigger only carries rows past the cap, which the generator filters out,
+    and its output is never committed to the sink.
+    """
     import time
 
     seen = 0
