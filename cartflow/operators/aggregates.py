@@ -26,7 +26,8 @@ def ensure_event_time(events: DataFrame) -> DataFrame:
     return events if "event_date" in events.columns else with_event_time(events)
 
 
-def _day_figures() -> list[Column]:
+def day_aggregates() -> list[Column]:
+    """Aggregates behind the whole-day statistics: exact total, amounts summed, ids, largest, smallest."""
     amt = amount()
     return [
         F.sum(amt).alias("_total"),
@@ -37,7 +38,8 @@ def _day_figures() -> list[Column]:
     ]
 
 
-def _day_columns() -> list[Column]:
+def day_columns() -> list[Column]:
+    """The whole-day statistics columns from ``day_aggregates``."""
     total = money_double("_total")
     return [
         total.alias("daily_total"),
@@ -57,8 +59,8 @@ def daily_figures(events: DataFrame, date_col: Column | None = None, by: Sequenc
     ev = ensure_event_time(events)
     if date_col is not None:
         ev = ev.withColumn("event_date", date_col)
-    agg = ev.groupBy(*by, "event_date").agg(*_day_figures())
-    return agg.select(*by, "event_date", *_day_columns())
+    agg = ev.groupBy(*by, "event_date").agg(*day_aggregates())
+    return agg.select(*by, "event_date", *day_columns())
 
 
 def daily_stats(events: DataFrame, as_of=None) -> DataFrame:

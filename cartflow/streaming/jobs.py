@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from cartflow.functions.money import amount, money_double
-from cartflow.operators.aggregates import _day_columns, _day_figures, category_breakdown, ensure_event_time
+from cartflow.operators.aggregates import day_columns, day_aggregates, category_breakdown, ensure_event_time
 from cartflow.operators.running import batch_bucket, checkpointed, running_sum
 from cartflow.schema import BATCH_EPOCH, BATCH_SECONDS, extend
 from cartflow.sources.codec import decode_records
@@ -102,7 +102,7 @@ def read_latest_emitted(spark: SparkSession, out_dir: str, keys: Sequence[str],
 def daily_stats_updates(events: DataFrame) -> DataFrame:
     """Whole-day statistics as a streaming aggregate keyed by event date (null date its own group)."""
     ev = ensure_event_time(events)
-    return ev.groupBy("event_date").agg(*_day_figures()).select("event_date", *_day_columns())
+    return ev.groupBy("event_date").agg(*day_aggregates()).select("event_date", *day_columns())
 
 
 def start_daily_stats(events: DataFrame, out_dir: str, checkpoint: str, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
