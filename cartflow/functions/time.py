@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 # The accepted shape of event-time text: date, 'T', time to the second, an
 # optional 1-6 digit fraction, then optionally 'Z' or a +HH:MM / -HH:MM offset.
 ISO_EVENT_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
 _MICROS_PER_DAY = 86_400_000_000
 
 
@@ -24,7 +23,10 @@ def parse_event_time(text: Column | str) -> Column:
     or a date alone, epoch digits, padding and impossible dates give null.
     """
     t = _col(text)
-    zoned = F.when(t.rlike(_HAS_ZONE), t).otherwise(F.concat(t, F.lit("Z")))
+    # Once the shape has matched, a zone suffix is either 'Z' or an offset
+    # whose sign is the sixth character from the end.
+    has_zone = t.endswith("Z") | F.substring(t, -6, 1).isin("+", "-")
+    zoned = F.when(has_zone, t).otherwise(F.concat(t, F.lit("Z")))
     return F.when(t.rlike(ISO_EVENT_TIME), zoned.try_cast("timestamp"))
 
 
