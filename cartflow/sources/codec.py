@@ -131,7 +131,11 @@ def encode_events(events: DataFrame) -> DataFrame:
     body = F.to_json(F.struct(*[F.col(f) for f in EVENT_FIELDS]), {"ignoreNullFields": "false"})
     # Spark quotes non-finite doubles ("NaN"); write them as the bare tokens
     # NaN / Infinity / -Infinity so they read back as numbers, not text.
-    body = F.regexp_replace(body, _QUOTED_NON_FINITE, '"$1":$2')
+    doubles = [F.col(f.name) for f in EVENT_SCHEMA.fields if isinstance(f.dataType, T.DoubleType)]
+    non_finite = F.lit(False)
+    for d in doubles:
+        non_finite = non_finite | F.isnan(d) | d.isin(float("inf"), float("-inf"))
+    body = F.when(non_finite, F.regexp_replace(body, _QUOTED_NON_FINITE, '"$1":$2')).otherwise(body)
     key = F.nullif(F.col("customer_id"), F.lit(""))
     return events.select(key.cast("binary").alias("key"), body.cast("binary").alias("value"))
 
