@@ -46,7 +46,7 @@ def main(argv: list[str] | None = None) -> int:
 
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName(f"cartflow-{args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"cartflow-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     result = find_job(args.job)(spark, args.base_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
