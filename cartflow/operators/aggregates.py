@@ -224,15 +224,30 @@ def daily_summary(events: DataFrame, as_of=None, prior_total=None) -> DataFrame:
     return with_processing_time(out, as_of)
 
 
-def channel_breakdown(events: DataFrame) -> DataFrame:
-    """Total, purchase count and average amount per (order source, payment method); nulls form their own groups."""
-    agg = events.groupBy("order_source", "payment_method").agg(
+def dimension_breakdown(events: DataFrame, dims: Sequence[str], total_name: str) -> DataFrame:
+    """Total, purchase count, average amount and share of the grand total per combination of ``dims``.
+
+    Nulls form their own groups. The share is 100 x group total / the sum of
+    all groups, exact on cents, half up to one decimal.
+    """
+    agg = events.groupBy(*dims).agg(
         F.sum(amount()).alias("_total"), F.count(amount()).alias("_amounts"), F.count("event_id").alias("transaction_count")
     )
+    whole = F.sum("_total").over(Window.partitionBy())
     return agg.select(
-        "order_source",
-        "payment_method",
-        money_double("_total").alias("channel_total"),
+        *dims,
+        money_double("_total").alias(total_name),
         "transaction_count",
         half_up_ratio(F.col("_total"), F.col("_amounts").cast("decimal(20,0)"), 2).cast("double").alias("average_amount"),
+        half_up_ratio(F.col("_total") * 100, whole, 1).cast("double").alias("share_pct"),
     )
+
+
+def channel_breakdown(events: DataFrame) -> DataFrame:
+    """Total, purchase count and average amount per (order source, payment method); nulls form their own groups."""
+    return dimension_breakdown(events, ("order_source", "payment_method"), "channel_total").drop("share_pct")
+
+
+def device_breakdown(events: DataFrame) -> DataFrame:
+    """Total, purchase count, average amount and share of all sales per (device type, customer segment)."""
+    return dimension_breakdown(events, ("device_type", "customer_segment"), "device_total")

@@ -216,3 +216,8 @@ def top_customers(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
 def channel_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
     """Totals, counts and average amounts per order source and payment method."""
     return agg.channel_breakdown(_events(spark, base_dir))
+
+
+def device_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Totals, counts, average amounts and shares per device type and customer segment."""
+    return agg.device_breakdown(_events(spark, base_dir))
