@@ -191,3 +191,34 @@ def test_ledger_replay_replaces_the_earlier_entry(spark, scratch_dir, sf0001):
     prior_total = prior_ledger(spark, sf0001).count() and result.where("from_ledger").agg(F.sum("batch_total")).first()[0]
     last = result.where("batch_id = 900002").first()["running_total"]
     assert round(last, 2) == round(prior_total + 18.75, 2)
+
+
+def test_generator_stream_survives_a_restart(spark, scratch_dir, sf0001):
+    import datetime as dt
+
+    from cartflow.sources.generate import generate_purchase_stream, generate_purchases
+    from cartflow.sources.tables import price_bands
+
+    bands = price_bands(spark, sf0001)
+    start = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    out, chk = os.path.join(scratch_dir, "events"), os.path.join(scratch_dir, "chk")
+
+    def run(rows):
+        stream = generate_purchase_stream(spark, 4.0, 50, 9, start, bands, rows_per_batch=7)
+        query = (
+            stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", chk)
+            .trigger(processingTime="0 seconds").start()
+        )
+        try:
+            jobs.wait_for_rows(query, rows)
+        finally:
+            query.stop()
+
+    run(14)
+    first = spark.read.parquet(out).count()
+    assert 14 <= first < 50
+    run(50 - first)
+    got = spark.read.parquet(out)
+    want = generate_purchases(spark, 50, 9, start, bands, rate=4.0)
+    assert got.count() == 50
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
