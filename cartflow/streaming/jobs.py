@@ -9,9 +9,8 @@ before. ``read_*`` functions read a job's output back as a table.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
 import datetime as dt
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from cartflow.functions.money import amount, money_double
-from cartflow.operators.aggregates import day_columns, day_aggregates, category_breakdown, ensure_event_time
+from cartflow.operators.aggregates import category_breakdown, day_aggregates, day_columns, ensure_event_time
 from cartflow.operators.running import batch_bucket, checkpointed, running_sum
 from cartflow.schema import BATCH_EPOCH, BATCH_SECONDS, extend
 from cartflow.sources.codec import decode_records
