@@ -47,3 +47,12 @@ def test_category_totals_aggregate_partially_before_the_shuffle(spark, sf001):
     plan = _plan(tables.category_breakdown(spark, sf001))
     assert plan.count("HashAggregate") >= 2
     assert "partial_sum" in plan
+
+
+def test_running_totals_use_bucketed_windows(spark, sf001):
+    plan = _plan(tables.running_total_by_batch(spark, sf001))
+    assert "hashpartitioning(_bucket" in plan
+    # The only all-in-one-task step orders the per-bucket sums (one row per day of batches).
+    singles = [m.start() for m in re.finditer(r"Exchange SinglePartition|SinglePartition", plan)]
+    assert len(singles) <= 2
+    assert "_bucket_sum" in plan
