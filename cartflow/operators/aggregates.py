@@ -251,3 +251,12 @@ def channel_breakdown(events: DataFrame) -> DataFrame:
 def device_breakdown(events: DataFrame) -> DataFrame:
     """Total, purchase count, average amount and share of all sales per (device type, customer segment)."""
     return dimension_breakdown(events, ("device_type", "customer_segment"), "device_total")
+
+
+def hourly_sales(events: DataFrame) -> DataFrame:
+    """Total, purchase count, average amount and share of sales per UTC hour of day (0-23) of event time."""
+    from cartflow.functions.time import utc_wall_clock
+
+    ev = ensure_event_time(events).where(F.col("event_timestamp").isNotNull())
+    ev = ev.withColumn("event_hour", F.hour(utc_wall_clock("event_timestamp")))
+    return dimension_breakdown(ev, ("event_hour",), "hour_total")

@@ -221,3 +221,8 @@ def channel_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
 def device_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
     """Totals, counts, average amounts and shares per device type and customer segment."""
     return agg.device_breakdown(_events(spark, base_dir))
+
+
+def hourly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales per UTC hour of day: the daily buying curve."""
+    return agg.hourly_sales(_events(spark, base_dir))
