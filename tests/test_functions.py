@@ -71,3 +71,10 @@ def test_event_time_parsing_ignores_the_session_zone(spark):
     assert [str(r["d"]) for r in rows[:3]] == ["2024-01-15", "2024-01-16", "2024-01-15"]
     assert rows[0]["txt"] == "2024-01-15 10:30:45"
     assert [str(r["z"]) for r in rows[:3]] == ["2024-01-15", "2024-01-16", "2024-01-15"]
+
+
+def test_zone_dates_follow_named_zones_across_daylight_saving(spark):
+    df = spark.createDataFrame([("2024-03-10T04:30:00Z",), ("2024-03-10T06:30:00Z",), ("2024-11-03T04:30:00Z",), ("2024-11-03T05:30:00Z",)], "t string")
+    got = [str(r[0]) for r in df.select(zone_date(parse_event_time("t"), "America/New_York")).collect()]
+    # 23:30 EST on the 9th, 01:30 EST on the 10th, 00:30 EDT on 3 Nov, 01:30 EDT/EST on 3 Nov.
+    assert got == ["2024-03-09", "2024-03-10", "2024-11-03", "2024-11-03"]
