@@ -47,7 +47,5 @@ def with_processing_time(df: DataFrame, as_of: str | _dt.datetime | None = None)
     elif isinstance(as_of, _dt.datetime):
         stamp = F.lit(as_of).cast("timestamp")
     else:
-        from cartflow.functions.time import parse_event_time as _parse
-
-        stamp = _parse(F.lit(as_of))
+        stamp = parse_event_time(F.lit(as_of))
     return df.withColumn("processed_at", stamp)
