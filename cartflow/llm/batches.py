@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes of text that a worker turns into Python strings or numpy arrays at a time.
 SLICE_BYTES = 4 << 20
@@ -15,7 +16,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLIC
     for batch in batches:
         if not batch.num_rows:
             continue
-        lengths = pa.compute.binary_length(batch.column(column)).fill_null(0).to_pylist()
+        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
         start = held = 0
         for row, length in enumerate(lengths):
             if held and held + length > size:
