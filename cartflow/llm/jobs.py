@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartflow.llm import bpe, decontaminate, language, secrets
+from cartflow.llm import bpe, decontaminate, language, repeats, secrets, suffixes
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -47,3 +47,15 @@ def identify_document_languages(spark: SparkSession, base_dir: str) -> DataFrame
     docs = _table(spark, base_dir, "documents")
     found = language.identify_languages(docs, learned_languages(spark, base_dir))
     return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score", "languages")
+
+
+def remove_repeated_suffixes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte passages of earlier ones: sizes, and a digest of the rest."""
+    found = suffixes.remove_repeated_bytes(_table(spark, base_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def remove_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without passages of 20 words that occurred before: sizes, and a digest of the rest."""
+    found = repeats.remove_repeats(_table(spark, base_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
