@@ -26,6 +26,8 @@ from cartflow.llm.chunks import NO_ID, REPLY, deal, ids_of, joined_answers, key_
 WINDOW = 50
 #: Bytes in an anchor.
 ANCHOR = 20
+#: Collections of pieces for each bucket of anchors: a transform takes about 30 bytes of memory for each of a piece.
+COLLECTIONS = 4
 
 
 @dataclass(frozen=True)
@@ -65,12 +67,11 @@ def cut_texts(texts: list[str], window: int, anchor: int) -> Pieces:
     return Pieces(data, values, limits, least[first], np.searchsorted(limits, first, side="right") - 1, first, np.minimum(np.repeat(end, parts) - first, reach))
 
 
-def _owned_earlier(pieces: list[np.ndarray], window: int) -> np.ndarray:
-    """For each piece, bit by bit, whether a piece of an earlier document has its window."""
-    data, lengths, ids = pieces
+def _owned_earlier(data: np.ndarray, lengths: np.ndarray, content: np.ndarray, ids: np.ndarray, window: int) -> np.ndarray:
+    """For each piece, bit by bit, whether a piece of an earlier document has its window. Pieces of equal ``content`` are compared once."""
     data, ends = data + np.uint8(1), np.cumsum(lengths, dtype=np.int64)  # UTF-8 never uses the byte 255
     starts = ends - lengths
-    _, first, which = np.unique(span_hashes(mix(data.astype(np.uint64)), starts, ends), return_index=True, return_inverse=True)
+    _, first, which = np.unique(content, return_index=True, return_inverse=True)
     owner = np.full(len(first), NO_ID)
     np.minimum.at(owner, which, ids)
     starts, ends = starts[first], ends[first]
@@ -110,7 +111,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     if window - anchor + 1 > 64 or window > 254:
         raise ValueError("a window may hold 254 bytes and 63 more than an anchor at most")
     corpus = deal(docs, id_col, text_col)
-    buckets = corpus.buckets
+    buckets, collections = corpus.buckets, COLLECTIONS * corpus.buckets
 
     def anchors(table: pa.Table) -> np.ndarray:
         """Each document's distinct anchors."""
@@ -119,33 +120,34 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
         keys, text = pieces.anchor[order], pieces.text[order]
         return keys[np.r_[True, (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])][: len(keys)]]
 
-    def candidates(table: pa.Table, answers: pa.Table) -> tuple[Pieces, np.ndarray, np.ndarray]:
-        """Pieces whose anchor several documents have, by anchor, content and document; their ids, and where new content begins."""
+    def candidates(table: pa.Table, answers: pa.Table) -> tuple[Pieces, np.ndarray, np.ndarray, np.ndarray]:
+        """Pieces whose anchor several documents have, by anchor, content and document; their content's hashes, their ids, and where new content begins."""
         pieces = cut_texts(table.column("text").to_pylist(), window, anchor)
         pieces = pieces.only(total_of(pieces.anchor, answers, buckets) > 1)
         content = span_hashes(pieces.values, pieces.start, pieces.start + pieces.windows + window - 1)
         ids = ids_of(table)[pieces.text]
         order = np.lexsort((ids, content, pieces.anchor))
         content = content[order]
-        return pieces.only(order), ids[order], np.r_[True, content[1:] != content[:-1]][: len(content)]
+        return pieces.only(order), content, ids[order], np.r_[True, content[1:] != content[:-1]][: len(content)]
 
     def send(table: pa.Table, answers: pa.Table) -> pa.Table:
-        pieces, ids, new = candidates(table, answers)
-        pieces, ids = pieces.only(new), ids[new]
+        pieces, content, ids, new = candidates(table, answers)
+        pieces, content, ids = pieces.only(new), content[new], ids[new]
         lengths = pieces.windows + window - 1
         ends = np.cumsum(lengths)
         data = pieces.data[np.repeat(pieces.start - ends + lengths, lengths) + np.arange(lengths.sum())]
-        cut = key_bounds(pieces.anchor, buckets)
-        sent = parcels(table, np.arange(buckets), cut, lengths=lengths.astype(np.uint8), ids=ids)
-        return sent.append_column("data", parcels(table, np.arange(buckets), np.r_[0, ends][cut], data=data).column("data"))
+        cut = key_bounds(pieces.anchor, collections)
+        sent = parcels(table, np.arange(collections), cut, lengths=lengths.astype(np.uint8), content=content, ids=ids)
+        return sent.append_column("data", parcels(table, np.arange(collections), np.r_[0, ends][cut], data=data).column("data"))
 
     def compare(table: pa.Table) -> pa.Table:
-        (data, _), (lengths, cut), (ids, _) = (unpack(table.column(name), kind) for name, kind in (("data", np.uint8), ("lengths", np.uint8), ("ids", np.int64)))
-        return replies(table, _owned_earlier([data, lengths, ids], window), cut)
+        lengths, cut = unpack(table.column("lengths"), np.uint8)
+        data, content, ids = (unpack(table.column(name), kind)[0] for name, kind in (("data", np.uint8), ("content", np.uint64), ("ids", np.int64)))
+        return replies(table, _owned_earlier(data, lengths, content, ids, window), cut)
 
     def remove(table: pa.Table, answers: pa.Table) -> pa.Table:
         is_total = answers.column("is_total")
-        pieces, ids, new = candidates(table, answers.filter(is_total))
+        pieces, _, ids, new = candidates(table, answers.filter(is_total))
         edges = np.zeros(len(pieces.data) + 1, np.int32)
         if len(ids):
             group = np.cumsum(new) - 1
@@ -162,6 +164,6 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
         return pa.table({"id": table.column("id"), "n_bytes": pa.array(np.diff(pieces.limits) - 1, pa.int64()), "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(spans, pa.int64()), "kept": pa.array(kept, pa.binary())})
 
     counted = totals(corpus, anchors)
-    compared = corpus.with_answers(counted, send, "bucket int, chunk int, lengths binary, ids binary, data binary").groupBy("bucket").applyInArrow(compare, REPLY)
+    compared = corpus.with_answers(counted, send, "bucket int, chunk int, lengths binary, content binary, ids binary, data binary").groupBy("bucket").applyInArrow(compare, REPLY)
     answers = counted.withColumn("is_total", F.lit(True)).unionAll(compared.withColumn("is_total", F.lit(False)))
     return corpus.with_answers(answers, remove, "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary").withColumnRenamed("id", id_col)
