@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartflow.llm import bpe, decontaminate, language, repeats, secrets, suffixes
+from cartflow.llm import bpe, decontaminate, html, jaccard, language, neighbours, repeats, secrets, suffixes
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -59,3 +59,19 @@ def remove_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without passages of 20 words that occurred before: sizes, and a digest of the rest."""
     found = repeats.remove_repeats(_table(spark, base_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def extract_articles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The article of every page, without what surrounds it."""
+    found = html.extract_main_text(_table(spark, base_dir, "pages"), keep=("url",))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def group_similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of near copies to which every document belongs."""
+    return jaccard.similar_documents(_table(spark, base_dir, "documents"))
+
+
+def search_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return neighbours.nearest_neighbours(_table(spark, base_dir, "embeddings"), F.col("vec_id") % 100 == 0)
