@@ -58,11 +58,12 @@ def build(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, limit: int) ->
         for size in range(1, int(lengths.max(initial=0)) + 1):
             symbols, common = (np.fromfile(path, np.uint8) for path in files)
             order = np.argsort(symbols, kind="stable")
-            ranks = np.empty(len(order), np.int64)
-            ranks[order] = np.arange(len(order))
             own = np.flatnonzero(lengths >= size)
             shift = len(own)  # strings that have ended stand first in the order, the empty suffixes of all strings in the transform
-            place[own] = ranks[place[own]] + shift
+            extended, owner = np.zeros(len(order), bool), np.empty(len(order), np.int64)
+            extended[place[own]], owner[place[own]] = True, own
+            ranks = np.flatnonzero(extended[order])
+            place[owner[order[ranks]]] = ranks + shift
             new = np.zeros(len(symbols) + len(own), bool)
             new[place[own]] = True
             after = np.r_[False, new[:-1]]

@@ -78,11 +78,11 @@ class Corpus:
         return self.frame.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(work, schema)
 
 
-def deal(docs: DataFrame, id_col: str, text_col: str) -> Corpus:
+def deal(docs: DataFrame, id_col: str, text_col: str, chunk_bytes: int | None = None) -> Corpus:
     """Deals documents into chunks. Ids are whole numbers; a null text counts as empty."""
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    chunks = math.ceil((size + 1) / CHUNK_BYTES)
+    chunks = math.ceil((size + 1) / (chunk_bytes or CHUNK_BYTES))
     dealt = rows.withColumn("chunk", F.pmod(F.xxhash64("id", "text"), F.lit(chunks)).cast("int"))
     return Corpus(dealt.repartition(chunks, "chunk"), math.ceil((size + 1) / BUCKET_BYTES))
 

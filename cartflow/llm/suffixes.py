@@ -24,8 +24,10 @@ from cartflow.llm.chunks import NO_ID, REPLY, deal, ids_of, joined_answers, key_
 
 #: Bytes in a window: the shortest passage that counts as repeated.
 WINDOW = 50
-#: Bytes in an anchor.
-ANCHOR = 20
+#: Bytes in an anchor. Longer ones are seldom shared by chance, shorter ones make fewer pieces.
+ANCHOR = 32
+#: Bytes of text in a chunk; each takes about 60 bytes of memory on the way.
+CHUNK = 2 << 20
 #: Collections of pieces for each bucket of anchors: a transform takes about 30 bytes of memory for each of a piece.
 COLLECTIONS = 4
 
@@ -67,16 +69,31 @@ def cut_texts(texts: list[str], window: int, anchor: int) -> Pieces:
     return Pieces(data, values, limits, least[first], np.searchsorted(limits, first, side="right") - 1, first, np.minimum(np.repeat(end, parts) - first, reach))
 
 
-def _owned_earlier(data: np.ndarray, lengths: np.ndarray, content: np.ndarray, ids: np.ndarray, window: int) -> np.ndarray:
-    """For each piece, bit by bit, whether a piece of an earlier document has its window. Pieces of equal ``content`` are compared once."""
-    data, ends = data + np.uint8(1), np.cumsum(lengths, dtype=np.int64)  # UTF-8 never uses the byte 255
-    starts = ends - lengths
+def _owned_earlier(data: np.ndarray, lengths: np.ndarray, anchors: np.ndarray, content: np.ndarray, ids: np.ndarray, window: int) -> np.ndarray:
+    """For each piece, bit by bit, whether a piece of an earlier document has its window.
+
+    Pieces of equal ``content`` count once, and where an anchor has no other
+    content, all windows of its pieces belong to the same document.
+    """
     _, first, which = np.unique(content, return_index=True, return_inverse=True)
     owner = np.full(len(first), NO_ID)
     np.minimum.at(owner, which, ids)
-    starts, ends = starts[first], ends[first]
+    found = np.where(owner[which] < ids, ~np.uint64(0), np.uint64(0))
+    _, group, count = np.unique(anchors[first], return_inverse=True, return_counts=True)
+    several = count[group] > 1
+    if several.any():
+        mixed = np.flatnonzero(several[which])
+        ends = np.cumsum(lengths, dtype=np.int64)[first[several]]
+        place = np.cumsum(several) - 1
+        found[mixed] = _compare(data, ends - lengths[first[several]], ends, owner[several], place[which[mixed]], ids[mixed], window)
+    return found
+
+
+def _compare(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, owner: np.ndarray, which: np.ndarray, ids: np.ndarray, window: int) -> np.ndarray:
+    """The same by sorted suffixes: ``which`` says for each of ``ids`` what string ``data[start:end]`` it has, ``owner`` the smallest id of each string."""
+    data = data + np.uint8(1)  # UTF-8 never uses the byte 255
     bwt = build(data, starts, ends, window)
-    ranks, place = bwt.ranks(), np.arange(len(first))
+    ranks, place = bwt.ranks(), np.arange(len(starts))
     owners, at = np.full(len(ranks), NO_ID), []
     size = ends - starts
     for length in range(1, int(size.max()) + 1):
@@ -88,7 +105,7 @@ def _owned_earlier(data: np.ndarray, lengths: np.ndarray, content: np.ndarray, i
     group = np.cumsum(bwt.common < window) - 1
     least = np.minimum.reduceat(owners, np.flatnonzero(bwt.common < window))
     found = np.zeros(len(ids), np.uint64)
-    earliest = np.empty(len(first), np.int64)
+    earliest = np.empty(len(starts), np.int64)
     for own, length, places in at:
         earliest[:] = NO_ID
         earliest[own] = least[group[places]]
@@ -110,7 +127,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     if window - anchor + 1 > 64 or window > 254:
         raise ValueError("a window may hold 254 bytes and 63 more than an anchor at most")
-    corpus = deal(docs, id_col, text_col)
+    corpus = deal(docs, id_col, text_col, CHUNK)
     buckets, collections = corpus.buckets, COLLECTIONS * corpus.buckets
 
     def anchors(table: pa.Table) -> np.ndarray:
@@ -137,13 +154,14 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
         ends = np.cumsum(lengths)
         data = pieces.data[np.repeat(pieces.start - ends + lengths, lengths) + np.arange(lengths.sum())]
         cut = key_bounds(pieces.anchor, collections)
-        sent = parcels(table, np.arange(collections), cut, lengths=lengths.astype(np.uint8), content=content, ids=ids)
+        sent = parcels(table, np.arange(collections), cut, lengths=lengths.astype(np.uint8), anchors=pieces.anchor.astype(np.uint32), content=content, ids=ids)
         return sent.append_column("data", parcels(table, np.arange(collections), np.r_[0, ends][cut], data=data).column("data"))
 
     def compare(table: pa.Table) -> pa.Table:
         lengths, cut = unpack(table.column("lengths"), np.uint8)
-        data, content, ids = (unpack(table.column(name), kind)[0] for name, kind in (("data", np.uint8), ("content", np.uint64), ("ids", np.int64)))
-        return replies(table, _owned_earlier(data, lengths, content, ids, window), cut)
+        columns = (("data", np.uint8), ("anchors", np.uint32), ("content", np.uint64), ("ids", np.int64))
+        data, anchors, content, ids = (unpack(table.column(name), kind)[0] for name, kind in columns)
+        return replies(table, _owned_earlier(data, lengths, anchors, content, ids, window), cut)
 
     def remove(table: pa.Table, answers: pa.Table) -> pa.Table:
         is_total = answers.column("is_total")
@@ -164,6 +182,6 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
         return pa.table({"id": table.column("id"), "n_bytes": pa.array(np.diff(pieces.limits) - 1, pa.int64()), "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(spans, pa.int64()), "kept": pa.array(kept, pa.binary())})
 
     counted = totals(corpus, anchors)
-    compared = corpus.with_answers(counted, send, "bucket int, chunk int, lengths binary, content binary, ids binary, data binary").groupBy("bucket").applyInArrow(compare, REPLY)
+    compared = corpus.with_answers(counted, send, "bucket int, chunk int, lengths binary, anchors binary, content binary, ids binary, data binary").groupBy("bucket").applyInArrow(compare, REPLY)
     answers = counted.withColumn("is_total", F.lit(True)).unionAll(compared.withColumn("is_total", F.lit(False)))
     return corpus.with_answers(answers, remove, "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary").withColumnRenamed("id", id_col)
