@@ -132,21 +132,32 @@ def replies(table: pa.Table, found: np.ndarray, cut: np.ndarray) -> pa.Table:
 REPLY = "chunk int, bucket int, answer binary"
 
 
+def _planes(keys: np.ndarray) -> bytes:
+    """Sorted numbers as all their first bytes, then all their second bytes and so on: the last plane compresses to almost nothing."""
+    return keys.view(np.uint8).reshape(-1, keys.itemsize).T.tobytes()
+
+
+def _from_planes(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.concatenate([np.ascontiguousarray(np.frombuffer(p, np.uint8).reshape(size, -1).T).view(kind).ravel() for p in column.to_pylist()])
+
+
 def totals(corpus: Corpus, keys_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
     """How often each chunk's keys occur in the whole corpus, as answers to give to ``total_of``."""
     buckets = corpus.buckets
 
     def ask(table: pa.Table) -> pa.Table:
         keys, counts = np.unique(shorten(keys_of(table), buckets), return_counts=True)
-        return parcels(table, np.arange(buckets), bounds(keys, buckets), keys=keys.astype(np.uint32), counts=counts.astype(np.uint32))
+        cut, low = bounds(keys, buckets), keys.astype(np.uint32)
+        sent = parcels(table, np.arange(buckets), cut, counts=counts.astype(np.uint32))
+        return sent.append_column("keys", pa.array([_planes(low[a:b]) for a, b in zip(cut, cut[1:], strict=False) if a < b], pa.binary()))
 
     def answer(table: pa.Table) -> pa.Table:
-        keys, cut = unpack(table.column("keys"), np.uint32)
-        counts, _ = unpack(table.column("counts"), np.uint32)
-        _, which = np.unique(keys, return_inverse=True)
+        counts, cut = unpack(table.column("counts"), np.uint32)
+        _, which = np.unique(_from_planes(table.column("keys"), np.uint32), return_inverse=True)
         return replies(table, np.bincount(which, counts).astype(np.uint32)[which], cut)
 
-    asked = corpus.per_chunk(ask, "bucket int, chunk int, keys binary, counts binary")
+    asked = corpus.per_chunk(ask, "bucket int, chunk int, counts binary, keys binary")
     return asked.groupBy("bucket").applyInArrow(answer, REPLY)
 
 

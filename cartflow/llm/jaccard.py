@@ -112,7 +112,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     counted = totals(corpus, lambda table: shingle_sets(table.column("text").to_pylist(), width)[0])
     described = corpus.with_answers(counted, describe, "id bigint, n_shingles bigint, content binary, tokens array<bigint>, n_rare int, signature binary").checkpoint()
     copies = described.where("content is not null").groupBy("content").agg(F.min("id").alias("first"))
-    sets = described.where("tokens is not null").join(copies, "content").where("id = first").dropDuplicates(["id"])
+    sets = described.where("tokens is not null").join(copies, "content").where("id = first")
     sets = sets.select("id", "n_shingles", "tokens", "n_rare", "signature", F.size("tokens").cast("long").alias("n_shared")).checkpoint()
 
     def linked(pairs: DataFrame) -> DataFrame:

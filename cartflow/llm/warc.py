@@ -92,8 +92,9 @@ def http_field(header: bytes | None, name: str) -> str | None:
     return None
 
 
-def _files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("pathGlobFilter", "part-*").option("recursiveFileLookup", "true").load(path).select("content")
+def archive_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files under ``path`` as rows with their ``content``; archives are kept to a size that a task can hold."""
+    return spark.read.format("binaryFile").option("pathGlobFilter", "[!_.]*").option("recursiveFileLookup", "true").load(path).select("content")
 
 
 def _in_parts(rows: Iterator[tuple[int, tuple]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -114,8 +115,8 @@ def _schema(columns: str) -> pa.Schema:
     return pa.schema([(name, kinds[kind]) for name, kind in (c.split() for c in columns.split(", "))])
 
 
-def arc_records(spark: SparkSession, path: str, number_field: str) -> DataFrame:
-    """All records of the archives under ``path``. ``capture`` is the number in the HTTP header's ``number_field``, null without one."""
+def arc_records(archives: DataFrame, number_field: str) -> DataFrame:
+    """All records of the ARC files in the column ``content``. ``capture`` is the number in the HTTP header's ``number_field``, null without one."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple[int, tuple]]:
@@ -131,7 +132,7 @@ def arc_records(spark: SparkSession, path: str, number_field: str) -> DataFrame:
 
         yield from _in_parts(rows(), _schema(ARC_COLUMNS))
 
-    return _files(spark, path).mapInArrow(parse, ARC_COLUMNS)
+    return archives.select("content").mapInArrow(parse, ARC_COLUMNS)
 
 
 def _warc_record(lines: dict[str, str | None], block: bytes) -> bytes:
@@ -139,15 +140,15 @@ def _warc_record(lines: dict[str, str | None], block: bytes) -> bytes:
     return "\r\n".join(["WARC/1.1", *(f"{name}: {value}" for name, value in lines.items() if value is not None), "", ""]).encode() + block
 
 
-def convert_archives(spark: SparkSession, arc_path: str, warc_path: str, number_field: str = "X-Capture-Number") -> None:
-    """Writes the records of all ARC files under ``arc_path`` as compressed WARC files to ``warc_path``, a new folder.
+def convert_archives(archives: DataFrame, warc_path: str, number_field: str = "X-Capture-Number") -> None:
+    """Writes the records of ARC files (their bytes in the column ``content``) as compressed WARC files to ``warc_path``, a new folder.
 
     Captures are numbered by the HTTP header field ``number_field``. Of those
     with equal payloads of at least 100 bytes, the one with the smallest number
     is kept whole and the others become revisits of it. Captures without a
     number are kept whole. What is no HTTP response becomes a resource.
     """
-    records = arc_records(spark, arc_path, number_field)
+    records = arc_records(archives, number_field)
     large = records.where(F.octet_length("payload") >= LEAST_REVISITED).where("capture is not null").select("digest", "capture", "record_id", "url", "captured").checkpoint()
     first = large.groupBy("digest").agg(F.min(F.struct("capture", "record_id", "url", "captured")).alias("first"), F.max("capture").alias("last")).where("last > first.capture")
     repeated = large.join(first, "digest").where("capture > first.capture").select("capture", "digest", "first").dropDuplicates(["capture", "digest"])
@@ -221,4 +222,4 @@ def warc_records(spark: SparkSession, path: str) -> DataFrame:
 
         yield from _in_parts(rows(), _schema(WARC_COLUMNS))
 
-    return _files(spark, path).mapInArrow(parse, WARC_COLUMNS)
+    return archive_files(spark, path).mapInArrow(parse, WARC_COLUMNS)
