@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartflow.llm.chunks import REPLY, deal, ids_of, joined_answers, key_bounds, parcels, replies, shorten, sliding, total_of, totals, unpack, window_hashes
+from cartflow.llm.chunks import REPLY, deal, ids_of, joined_answers, key_bounds, mix, parcels, replies, shorten, sliding, total_of, totals, unpack, window_hashes
 from cartflow.llm.words import Words, split_words
 
 #: Words in a window: the shortest passage that counts as a repeat.
@@ -34,7 +34,8 @@ def _anchors(words: Words, window: int, anchor: int) -> tuple[np.ndarray, np.nda
     reach = window - anchor + 1
     chosen = np.where(inside, sliding(np.minimum, groups, reach), np.uint64(0))
     padded = np.r_[np.zeros(reach - 1, np.uint64), chosen, np.zeros(reach - 1, np.uint64)]
-    return chosen, groups[sliding(np.maximum, padded, reach) == groups]
+    # The smallest hashes are all small; mixed again, they spread evenly over buckets. Zero stays zero.
+    return mix(chosen), mix(groups[sliding(np.maximum, padded, reach) == groups])
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW, anchor: int = ANCHOR) -> DataFrame:

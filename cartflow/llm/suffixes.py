@@ -25,7 +25,7 @@ from cartflow.llm.chunks import NO_ID, REPLY, deal, ids_of, joined_answers, key_
 #: Bytes in a window: the shortest passage that counts as repeated.
 WINDOW = 50
 #: Bytes in an anchor. Longer ones are seldom shared by chance, shorter ones make fewer pieces.
-ANCHOR = 32
+ANCHOR = 24
 #: Bytes of text in a chunk; each takes about 60 bytes of memory on the way.
 CHUNK = 2 << 20
 #: Collections of pieces for each bucket of anchors: a transform takes about 30 bytes of memory for each of a piece.
@@ -66,7 +66,8 @@ def cut_texts(texts: list[str], window: int, anchor: int) -> Pieces:
     # One anchor can return for ever ("aaaa"); a piece takes no more windows than one place of an anchor can serve.
     parts = (end - start + reach - 1) // reach
     first = np.repeat(start, parts) + (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)) * reach
-    return Pieces(data, values, limits, least[first], np.searchsorted(limits, first, side="right") - 1, first, np.minimum(np.repeat(end, parts) - first, reach))
+    # The smallest hashes are all small; mixed again, they spread evenly over buckets.
+    return Pieces(data, values, limits, mix(least[first]), np.searchsorted(limits, first, side="right") - 1, first, np.minimum(np.repeat(end, parts) - first, reach))
 
 
 def _owned_earlier(data: np.ndarray, lengths: np.ndarray, anchors: np.ndarray, content: np.ndarray, ids: np.ndarray, window: int) -> np.ndarray:
