@@ -31,7 +31,7 @@ from cartflow.llm.batches import text_slices
 #: Added to the last character of a word, so that entries that close a word are strings of their own.
 WORD_END = 0x1000
 #: Words and pairs of tokens that a worker remembers. Frequent ones come early, so a full memory keeps what it has.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 #: Longer words are encoded each time.
 LONGEST_REMEMBERED = 64
 #: Python's split() takes these for white space, the tokenizer doesn't.
@@ -90,11 +90,10 @@ class PrefixEncoder(dict):
 
     def __init__(self, file: str):
         self.vocabulary = v = Vocabulary(file)
-        self.right = {t: v.edge(t, 1) for t in v.length}
-        self.left = {t: v.edge(t, 0) for t in v.length}
+        self.right, self.left = ({t: v.edge(t, side) for t in v.length} for side in (1, 0))
         self.pairs: dict[int, bool] = {}
         self.names = [v.names.get(i, "") for i in range(max(v.names) + 1)]
-        reached = {x: t for x, t in v.ids.items() if t not in v.parts or self._joined_at(*v.parts[t]) == v.born[t]}
+        reached = {x: (len(x), t) for x, t in v.ids.items() if t not in v.parts or self._joined_at(*v.parts[t]) == v.born[t]}
         #: The suffix automaton: a state for each beginning of an entry, with the entries that end there as (length, id), longest first.
         self.states: dict[str, list[tuple[int, int]]] = {}
         for symbols in reached:
@@ -102,7 +101,7 @@ class PrefixEncoder(dict):
                 state = symbols[:end]
                 if state in self.states:
                     break
-                self.states[state] = [(end - start, reached[state[start:]]) for start in range(end) if state[start:] in reached]
+                self.states[state] = [reached[state[start:]] for start in range(end) if state[start:] in reached]
 
     def _joined_at(self, first: int, second: int) -> float:
         """Rank of the first merge across the border of two neighbours; infinite when they stay apart."""

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 #: Bytes of text in a chunk, on average, and bytes of text for each bucket of keys.
 CHUNK_BYTES = 4 << 20
 BUCKET_BYTES = 16 << 20
+#: Values that are hashed at a time.
+BLOCK = 1 << 16
 #: Sorts after every id; rows without an id come last.
 NO_ID = np.iinfo(np.int64).max
 
@@ -49,9 +51,12 @@ def span_hashes(values: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray
 
 
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
-    """The hash of every run of ``width`` values."""
-    n = max(0, len(values) - width + 1)
-    return span_hashes(values, slice(0, n), slice(width, width + n)) if n else np.zeros(0, np.uint64)
+    """The hash of every run of ``width`` values; worked out in blocks that stay in the processor's cache."""
+    found = np.empty(max(0, len(values) - width + 1), np.uint64)
+    for start in range(0, len(found), BLOCK):
+        size = min(BLOCK, len(found) - start)
+        found[start : start + size] = span_hashes(values[start : start + size + width - 1], slice(0, size), slice(width, width + size))
+    return found
 
 
 def sliding(least: Callable, values: np.ndarray, width: int) -> np.ndarray:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.llm.bwt import build
-from cartflow.llm.chunks import NO_ID, REPLY, deal, ids_of, joined_answers, key_bounds, mix, parcels, replies, shorten, sliding, span_hashes, total_of, totals, unpack, window_hashes
+from cartflow.llm.chunks import NO_ID, REPLY, deal, ids_of, joined_answers, key_bounds, mix, parcels, replies, sliding, span_hashes, total_of, totals, unpack, window_hashes
 
 #: Bytes in a window: the shortest passage that counts as repeated.
 WINDOW = 50

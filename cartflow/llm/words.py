@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from cartflow.llm.chunks import mix, span_hashes
+from cartflow.llm.chunks import BLOCK, mix, span_hashes
 
 #: What stands between words: a space, and the control characters from tab to carriage return.
 SPACES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
@@ -49,6 +49,10 @@ def split_words(texts: list[str], lower: bool = False) -> Words:
     gap = space[codes]
     edges = np.flatnonzero(np.diff(np.r_[True, gap]))
     starts, ends = edges[::2], edges[1::2]
-    values = mix(np.arange(1, 257, dtype=np.uint64))[codes]
+    byte, hashes = mix(np.arange(1, 257, dtype=np.uint64)), np.empty(len(starts), np.uint64)
+    cut = np.r_[np.searchsorted(starts, np.arange(0, len(codes), BLOCK)), len(starts)].tolist()
+    for a, b in zip(cut, cut[1:], strict=False):
+        if a < b:
+            hashes[a:b] = span_hashes(byte[codes[starts[a] : ends[b - 1]]], starts[a:b] - starts[a], ends[a:b] - starts[a])
     text = np.searchsorted(np.cumsum([len(e) + 1 for e in encoded]), starts, side="right")
-    return Words(data, starts, ends, span_hashes(values, starts, ends) if len(starts) else np.zeros(0, np.uint64), text)
+    return Words(data, starts, ends, hashes, text)
