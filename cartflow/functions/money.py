@@ -1,7 +1,7 @@
 """Money arithmetic in exact decimals.
 
 Amounts travel as doubles on the wire, but every sum, ratio and comparison
-here is done in ``decimal(18,2)`` cents and turned back into a double only in
+here is done in ``decimal(28,2)`` cents and turned back into a double only in
 the final projection, so totals carry no binary noise.
 """
 
@@ -12,16 +12,18 @@ from pyspark.sql import functions as F
 
 from cartflow.functions.time import _col
 
-MONEY = "decimal(18,2)"
+MONEY = "decimal(28,2)"
+#: The type of amounts that are shown as decimals.
+SHOWN = "decimal(18,2)"
 _WHOLE = "decimal(38,0)"
 
 
 def cents(c: Column | str) -> Column:
-    """A double amount rounded half up to cents as ``decimal(18,2)``.
+    """A double amount rounded half up to cents as ``decimal(28,2)``.
 
     The double's shortest decimal text is what gets rounded, so 1.005 gives
-    1.01 and -0.125 gives -0.13. NaN, infinities, nulls and values too large
-    for the type give null.
+    1.01 and -0.125 gives -0.13. NaN, infinities, nulls and values of 1e26
+    or more give null.
     """
     return _col(c).try_cast(MONEY)
 

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartflow.functions.money import amount, half_up_ratio, money_double
+from cartflow.functions.money import MONEY, amount, half_up_ratio, money_double
 from cartflow.functions.time import zone_date
 from cartflow.operators.enrich import with_event_time, with_processing_time
 from cartflow.operators.running import batch_bucket, checkpointed, date_bucket, running_sum
@@ -120,7 +120,7 @@ def daily_category_totals(events: DataFrame) -> DataFrame:
 def average_purchase(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Total, row count, and total / rows rounded half up to cents."""
     agg = events.groupBy(*by).agg(F.sum(amount()).alias("_total"), F.count(F.lit(1)).alias("event_count"))
-    total = F.coalesce(F.col("_total"), F.lit(0).cast("decimal(18,2)"))
+    total = F.coalesce(F.col("_total"), F.lit(0).cast(MONEY))
     return agg.select(
         *by,
         money_double(total).alias("total_amount_sum"),
@@ -198,32 +198,36 @@ def running_total_by_date(events: DataFrame) -> DataFrame:
     )
 
 
-def daily_summary(events: DataFrame, as_of=None, prior_total=None) -> DataFrame:
-    """Per (batch, event date): the batch's share of the day, and the running total over batches.
-
-    ``running_total`` counts every amount of every batch up to and including
-    the row's batch, all dates, so it is equal on all rows of a batch;
-    ``prior_total`` carries in the total of batches processed earlier.
-    """
+def batch_cells(events: DataFrame) -> DataFrame:
+    """Per (batch, event date): the sum of amounts and the ids counted. Cells of one batch from several reads add up."""
     ev = ensure_event_time(events)
-    cells = checkpointed(
-        ev.groupBy("batch_id", "event_date").agg(F.sum(amount()).alias("_total"), F.count("event_id").alias("transaction_count"))
-    )
-    per_batch = cells.groupBy("batch_id").agg(F.coalesce(F.sum("_total"), F.lit(0)).alias("_batch_total"))
+    return ev.groupBy("batch_id", "event_date").agg(F.sum(amount()).alias("total"), F.count("event_id").alias("transaction_count"))
+
+
+def summarise_cells(cells: DataFrame, as_of=None) -> DataFrame:
+    """The daily summary of ``cells``, one for each (batch, event date)."""
+    cells = checkpointed(cells)
+    per_batch = cells.groupBy("batch_id").agg(F.coalesce(F.sum("total"), F.lit(0)).alias("_batch_total"))
     run = running_sum(per_batch, "batch_id", "_batch_total", "_running", batch_bucket(), materialize=False).select("batch_id", "_running")
-    if prior_total is not None:
-        run = run.withColumn("_running", F.col("_running") + F.lit(prior_total).cast("decimal(18,2)"))
-    joined = cells.join(run, "batch_id")
-    out = joined.select(
+    out = cells.join(run, "batch_id").select(
         "batch_id",
         "event_date",
-        money_double("_total").alias("daily_total"),
+        money_double("total").alias("daily_total"),
         "transaction_count",
         money_double("_running").alias("running_total"),
     )
     return with_processing_time(out, as_of)
 
 
+def daily_summary(events: DataFrame, as_of=None) -> DataFrame:
+    """Per (batch, event date): the batch's share of the day, and the running total over batches.
+
+    ``running_total`` counts every amount of every batch up to and including
+    the row's batch, all dates, so it is equal on all rows of a batch.
+    """
+    return summarise_cells(batch_cells(events), as_of)
+
+
 def dimension_breakdown(events: DataFrame, dims: Sequence[str], total_name: str) -> DataFrame:
     """Total, purchase count, average amount and share of the grand total per combination of ``dims``.
 

@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartflow.functions.money import cents
+from cartflow.functions.money import MONEY, SHOWN, cents
 from cartflow.functions.time import parse_event_time, utc_date
 
 
@@ -26,18 +26,18 @@ def expected_total(
     """Quantity x price x (100 - discount) / 100, exact in decimals, rounded once half up to cents.
 
     Price is taken to cents and the discount to hundredths first. Null when any
-    input is null, NaN or infinite.
+    input is null, NaN or infinite, or when the result is 1e26 or more.
     """
     q = F.col(quantity) if isinstance(quantity, str) else quantity
     p = cents(unit_price)
     d = (F.col(discount) if isinstance(discount, str) else discount).try_cast("decimal(18,2)")
-    exact = q.cast("decimal(10,0)") * p * (F.lit(100).cast("decimal(3,0)") - d)
-    return F.round(exact / F.lit(100), 2).cast("decimal(18,2)")
+    exact = F.try_multiply(F.try_multiply(q.cast("decimal(10,0)"), p), F.lit(100).cast("decimal(3,0)") - d)
+    return F.round(F.try_divide(exact, F.lit(100)), 2).try_cast(MONEY)
 
 
 def with_total_amount(events: DataFrame) -> DataFrame:
     """Adds ``expected_total``, the total the price, quantity and discount imply."""
-    return events.withColumn("expected_total", expected_total())
+    return events.withColumn("expected_total", expected_total().try_cast(SHOWN))
 
 
 def with_processing_time(df: DataFrame, as_of: str | _dt.datetime | None = None) -> DataFrame:

@@ -65,3 +65,16 @@ def running_sum(
         .withColumn(out_col, F.col("_offset") + F.col("_within"))
         .drop("_bucket", "_within", "_offset")
     )
+
+
+def greatest_before(df: DataFrame, order_col: str, value_col: str, out_col: str, bucket: Column) -> DataFrame:
+    """Adds ``out_col``: the greatest ``value_col`` of all rows with a smaller ``order_col``, null for the first.
+
+    As in ``running_sum``, ``df`` has one row per ``order_col`` and is cut into buckets.
+    """
+    keyed = checkpointed(df.where(F.col(order_col).isNotNull()).withColumn("_bucket", bucket))
+    in_bucket = Window.partitionBy("_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = keyed.groupBy("_bucket").agg(F.max(value_col).alias("_most")).select("_bucket", F.max("_most").over(earlier).alias("_before"))
+    within = keyed.withColumn("_within", F.max(value_col).over(in_bucket))
+    return within.join(before, "_bucket").withColumn(out_col, F.greatest("_within", "_before")).drop("_bucket", "_within", "_before")

@@ -9,16 +9,19 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cartflow.operators.lateness import window_totals_by_lateness, with_lateness_flag
+from cartflow.operators.quality import validate
 from cartflow.plans import stores
 from cartflow.plans.tables import REPORT_AS_OF
 from cartflow.plans.workspace import run_dir
 from cartflow.sources.codec import decode_events, encode_events
 from cartflow.sources.generate import generate_purchase_stream, generate_purchases
-from cartflow.sources.tables import price_bands, prior_ledger, purchase_events, purchase_records
+from cartflow.sources.tables import PURCHASE_EVENTS, PURCHASE_RECORDS, price_bands, prior_ledger, purchase_events, purchase_records
 from cartflow.streaming import jobs
 from cartflow.streaming.sinks import write_records
-from cartflow.streaming.sources import read_landed_events, read_record_files
+from cartflow.streaming.sources import read_landed_events, read_record_files, stored_table
 
 # Dates recomputed by the reprocessing job when no range is given.
 REPROCESS_FROM = "2026-03-10"
@@ -31,21 +34,20 @@ PRODUCER_RATE = 1.0
 def batch_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes each landed batch's report (summary, preview, categories, total line); returns the summaries."""
     root = run_dir(spark, "batch_report")
-    events = read_landed_events(spark, base_dir, file_glob="purchase_events.parquet")
-    query = jobs.start_batch_report(events, f"{root}/out", f"{root}/checkpoint", as_of=REPORT_AS_OF, trigger=jobs.AVAILABLE_NOW)
+    events = read_landed_events(spark, stored_table(base_dir, PURCHASE_EVENTS))
+    query = jobs.start_batch_report(events, f"{root}/out", f"{root}/checkpoint", trigger=jobs.AVAILABLE_NOW)
     jobs.run_to_end(query)
-    return spark.read.parquet(f"{root}/out/daily_summary").select(
-        "batch_id", "event_date", "daily_total", "transaction_count", "running_total", "processed_at"
-    )
+    return stores.publish_batch_report(spark, f"{root}/out", f"{root}/report", as_of=REPORT_AS_OF)
 
 
 def land_purchase_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lands valid topic events once each, partitioned by event date; quarantines the rest."""
     root = run_dir(spark, "land_purchase_events")
-    records = read_record_files(spark, base_dir, file_glob="purchase_records.parquet")
-    query = jobs.start_landing(records, f"{root}/landed", f"{root}/quarantine", f"{root}/checkpoint", trigger=jobs.AVAILABLE_NOW)
+    records = read_record_files(spark, stored_table(base_dir, PURCHASE_RECORDS))
+    query = jobs.start_landing(records, f"{root}/parts", f"{root}/quarantine", f"{root}/checkpoint", trigger=jobs.AVAILABLE_NOW)
     jobs.run_to_end(query)
-    return stores.read_landed(spark, f"{root}/landed")
+    stores.publish_landed(spark, f"{root}/parts", f"{root}/landed")
+    return stores.public_layout(spark.read.parquet(f"{root}/landed"))
 
 
 def reprocess_dates(spark: SparkSession, base_dir: str, from_date: str = REPROCESS_FROM, to_date: str = REPROCESS_TO) -> DataFrame:
@@ -57,18 +59,19 @@ def reprocess_dates(spark: SparkSession, base_dir: str, from_date: str = REPROCE
 
 def daily_stats_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merges the landed batches into a whole-day statistics table keyed by event date."""
-    store = run_dir(spark, "daily_stats_upsert")
-    stores.merge_daily_stats(purchase_events(spark, base_dir), store)
-    return stores.read_daily_stats_table(spark, store)
+    root = run_dir(spark, "daily_stats_upsert")
+    events = read_landed_events(spark, stored_table(base_dir, PURCHASE_EVENTS))
+    jobs.run_to_end(jobs.start_daily_upsert(events, f"{root}/store", f"{root}/checkpoint", trigger=jobs.AVAILABLE_NOW))
+    return stores.read_daily_stats_table(spark, f"{root}/store")
 
 
 def resume_running_total(spark: SparkSession, base_dir: str) -> DataFrame:
     """Continues a stopped run's running total from its ledger over the newly landed batches."""
     root = run_dir(spark, "resume_running_total")
     ledger = prior_ledger(spark, base_dir)
-    events = read_landed_events(spark, base_dir, file_glob="purchase_events.parquet")
+    events = read_landed_events(spark, stored_table(base_dir, PURCHASE_EVENTS))
     jobs.run_to_end(jobs.start_ledger(events, f"{root}/ledger", f"{root}/checkpoint", trigger=jobs.AVAILABLE_NOW))
-    written = spark.read.parquet(f"{root}/ledger").drop("micro_batch")
+    written = spark.read.parquet(f"{root}/ledger")
     return stores.resumed_running_total(ledger, new_ledger=written)
 
 
@@ -124,3 +127,26 @@ def encode_purchase_events(spark: SparkSession, base_dir: str) -> DataFrame:
     root = run_dir(spark, "encode_purchase_events")
     write_records(encode_events(purchase_events(spark, base_dir)), fmt="parquet", path=f"{root}/topic")
     return spark.read.parquet(f"{root}/topic")
+
+
+def _split_late(spark: SparkSession, base_dir: str, job: str) -> tuple[DataFrame, DataFrame]:
+    """All timed events with their lateness, and the late ones as written to an output of their own."""
+    flagged = with_lateness_flag(purchase_events(spark, base_dir))
+    path = f"{run_dir(spark, job)}/late"
+    flagged.where("late").drop("window", "late").write.parquet(path)
+    return flagged, spark.read.parquet(path)
+
+
+def window_totals_split_late(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-minute sales as they stood when each window closed, next to what came too late; keeps the late purchases."""
+    return window_totals_by_lateness(_split_late(spark, base_dir, "window_totals_split_late")[0])
+
+
+def late_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The purchases that came more than ten minutes after their minute was over."""
+    return _split_late(spark, base_dir, "late_purchases")[1]
+
+
+def validate_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every landed event with the rules it breaks; valid and invalid rows are written to folders of their own."""
+    return stores.write_by_outcome(validate(purchase_events(spark, base_dir)), f"{run_dir(spark, 'validate_events')}/events", F.size("violations") == 0)

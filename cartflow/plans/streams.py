@@ -10,16 +10,15 @@ topic or landing folder with a processing-time trigger.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartflow.plans.workspace import run_dir
 from cartflow.schema import LANDED_SCHEMA, extend
 from cartflow.sources.codec import decode_events
+from cartflow.sources.tables import PURCHASE_EVENTS, PURCHASE_RECORDS
 from cartflow.streaming import jobs
-from cartflow.streaming.sources import read_landed_events, read_record_files
-
-_EVENTS_FILE = "purchase_events.parquet"
-_RECORDS_FILE = "purchase_records.parquet"
+from cartflow.streaming.sources import read_landed_events, read_record_files, stored_table
 
 _EVENT_TIME = (("event_timestamp", T.TimestampType()), ("event_date", T.DateType()))
 _DAY_SCHEMA = T.StructType(
@@ -35,7 +34,7 @@ _DAY_SCHEMA = T.StructType(
 
 
 def _landed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_landed_events(spark, base_dir, file_glob=_EVENTS_FILE)
+    return read_landed_events(spark, stored_table(base_dir, PURCHASE_EVENTS))
 
 
 def stream_folders(spark: SparkSession, job: str) -> tuple[str, str]:
@@ -54,7 +53,7 @@ def daily_stats_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def daily_stats_from_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole-day statistics kept on the topic stream, straight from the decoded messages."""
     out, chk = stream_folders(spark, "daily_stats_from_topic")
-    records = read_record_files(spark, base_dir, file_glob=_RECORDS_FILE)
+    records = read_record_files(spark, stored_table(base_dir, PURCHASE_RECORDS))
     jobs.run_to_end(jobs.start_daily_stats(decode_events(records), out, chk))
     return jobs.read_latest_emitted(spark, out, ["event_date"], _DAY_SCHEMA)
 
@@ -64,7 +63,9 @@ def running_total_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     out, chk = stream_folders(spark, "running_total_stream")
     jobs.run_to_end(jobs.start_running_total(_landed(spark, base_dir), out, chk))
     schema = T.StructType([T.StructField("total_amount_sum", T.DoubleType()), T.StructField("event_count", T.LongType())])
-    return jobs.read_latest_emitted(spark, out, [], schema)
+    return jobs.read_latest_emitted(spark, out, [], schema).select(
+        F.coalesce("total_amount_sum", F.lit(0.0)).alias("total_amount_sum"), F.coalesce("event_count", F.lit(0)).alias("event_count")
+    )
 
 
 def window_totals_stream_complete(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -85,8 +86,7 @@ def category_breakdown_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Category totals per landed batch, written under each batch id by the stream."""
     out, chk = stream_folders(spark, "category_breakdown_stream")
     jobs.run_to_end(jobs.start_category_breakdown(_landed(spark, base_dir), out, chk))
-    written = spark.read.parquet(f"{out}/by_batch")
-    return written.select("batch_id", "product_category", "category_total", "transaction_count")
+    return jobs.read_category_breakdown(spark, out)
 
 
 def drop_duplicates_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -104,17 +104,9 @@ def window_totals_watermarked(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.read_or_empty(spark, f"{out}/windows", schema)
 
 
-def watermark_dropped_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows of the landed-events stream that the 10-minute watermark drops as too late."""
-    out, chk = stream_folders(spark, "watermark_dropped_rows")
-    jobs.run_to_end(jobs.start_watermark_side_output(_landed(spark, base_dir), out, chk))
-    schema = extend(LANDED_SCHEMA, *_EVENT_TIME, ("micro_batch", T.IntegerType()))
-    return jobs.read_or_empty(spark, f"{out}/dropped", schema)
-
-
 def purchase_consumer_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The topic consumed in 10-second arrival steps: per step and event date, total, count and running total."""
     out, chk = stream_folders(spark, "purchase_consumer_report")
-    records = read_record_files(spark, base_dir, file_glob=_RECORDS_FILE)
+    records = read_record_files(spark, stored_table(base_dir, PURCHASE_RECORDS))
     jobs.run_to_end(jobs.start_consumer_report(records, out, chk, trigger=jobs.AVAILABLE_NOW))
-    return jobs.read_consumer_report(spark, chk)
+    return jobs.read_consumer_report(spark, out)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartflow.operators import aggregates as agg
+from cartflow.operators import customers
 from cartflow.operators import quality, ranking, report
 from cartflow.operators.enrich import with_event_time as _with_event_time
 from cartflow.operators.enrich import with_processing_time as _with_processing_time
@@ -226,3 +227,23 @@ def device_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
 def hourly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sales per UTC hour of day: the daily buying curve."""
     return agg.hourly_sales(_events(spark, base_dir))
+
+
+def hourly_sales_in_zone(spark: SparkSession, base_dir: str, zone: str = SAMPLE_RUN_ZONE) -> DataFrame:
+    """The daily buying curve with hours cut in a reporting zone."""
+    return customers.hourly_sales_in_zone(_events(spark, base_dir), zone)
+
+
+def customer_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First and last purchase, spend and favourite category of every customer."""
+    return customers.customer_history(_events(spark, base_dir))
+
+
+def customer_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many of each day's new customers came back in the following weeks."""
+    return customers.customer_retention(_events(spark, base_dir))
+
+
+def daily_total_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each day's total grew as late purchases arrived."""
+    return customers.daily_total_revisions(_events(spark, base_dir))

@@ -9,7 +9,6 @@ before. ``read_*`` functions read a job's output back as a table.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,20 +17,16 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from cartflow.functions.money import amount, money_double
-from cartflow.operators.aggregates import category_breakdown, day_aggregates, day_columns, ensure_event_time
-from cartflow.operators.running import batch_bucket, checkpointed, running_sum
+from cartflow.functions.money import MONEY, amount, money_double
+from cartflow.operators.aggregates import category_totals, day_aggregates, day_columns, ensure_event_time, summarise_cells
 from cartflow.schema import BATCH_EPOCH, BATCH_SECONDS, extend
 from cartflow.sources.codec import decode_records
-from cartflow.sources.tables import spread_rows
 from cartflow.streaming.sinks import overwrite_partitions, replace_table
 
 AVAILABLE_NOW = {"availableNow": True}
 EVERY_10_SECONDS = {"processingTime": "10 seconds"}
-LATENESS_MINUTES = 10
-LATENESS = f"{LATENESS_MINUTES} minutes"
+LATENESS = "10 minutes"
 WINDOW = "1 minute"
-WINDOW_MICROS = 60_000_000
 
 
 def _start(writer, checkpoint: str, trigger: dict, name: str | None = None) -> StreamingQuery:
@@ -169,12 +164,19 @@ def start_category_breakdown(events: DataFrame, out_dir: str, checkpoint: str, t
     """
 
     def write(batch: DataFrame, micro_batch: int) -> None:
-        rows = category_breakdown(batch, by=("batch_id",)).withColumn("micro_batch", F.lit(micro_batch))
+        rows = category_totals(batch, ("batch_id",)).withColumn("micro_batch", F.lit(micro_batch))
         overwrite_partitions(rows, f"{out_dir}/by_batch", ["micro_batch"])
 
     return _start(events.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
+def read_category_breakdown(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Category totals per landed batch, whatever micro-batches its rows came in."""
+    from cartflow.plans.stores import merge_categories
+
+    return merge_categories(read_or_empty(spark, f"{out_dir}/by_batch", f"batch_id bigint, product_category string, _total {MONEY}, transaction_count bigint"))
+
+
 def start_drop_duplicates(events: DataFrame, out_dir: str, checkpoint: str, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Passes events through with repeated ids removed while the lateness allowance remembers them.
 
@@ -222,39 +224,6 @@ def start_window_totals_watermarked(events: DataFrame, out_dir: str, checkpoint:
     return _start(writer, checkpoint, trigger)
 
 
-def start_watermark_side_output(events: DataFrame, out_dir: str, checkpoint: str, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
-    """Writes the rows a one-minute windowed aggregate with a 10-minute watermark would drop as too late.
-
-    As in Spark's stateful operators, input rows of micro-batch N are judged
-    against the watermark in force for micro-batch N-1: the largest event
-    time of micro-batches up to N-2, less the allowance. A row is dropped
-    when its one-minute window ends at or before that instant. Each
-    micro-batch records its largest event time in a small ledger beside the
-    output, keyed by micro-batch id, so a replayed batch sees the same
-    watermark.
-    """
-    spark = events.sparkSession
-    ledger_path = f"{out_dir}/max_event_time"
-
-    def side_output(batch: DataFrame, micro_batch: int) -> None:
-        ev = ensure_event_time(batch).where(F.col("event_timestamp").isNotNull())
-        seen = read_or_empty(spark, ledger_path, "max_event_time timestamp, micro_batch int")
-        # One value: the largest event time up to two micro-batches back.
-        latest = seen.where(F.col("micro_batch") < micro_batch - 1).agg(F.max("max_event_time").alias("m")).first()["m"]
-        us = F.unix_micros("event_timestamp")
-        window_end_us = us - F.pmod(us, F.lit(WINDOW_MICROS)) + F.lit(WINDOW_MICROS)
-        if latest is None:
-            dropped = ev.where(F.lit(False))
-        else:
-            watermark = latest - dt.timedelta(minutes=LATENESS_MINUTES)
-            dropped = ev.where(window_end_us <= F.unix_micros(F.lit(watermark)))
-        overwrite_partitions(dropped.withColumn("micro_batch", F.lit(micro_batch)), f"{out_dir}/dropped", ["micro_batch"])
-        high = ev.agg(F.max("event_timestamp").alias("max_event_time")).withColumn("micro_batch", F.lit(micro_batch))
-        overwrite_partitions(high.where(F.col("max_event_time").isNotNull()), ledger_path, ["micro_batch"])
-
-    return _start(events.writeStream.foreachBatch(side_output), checkpoint, trigger)
-
-
 def step_id(ts: str = "timestamp"):
     """The 10-second step of an instant, counted from the batch epoch: the micro-batch it belongs to."""
     epoch_us = F.unix_micros(F.to_timestamp(F.lit(BATCH_EPOCH + "Z")))
@@ -262,93 +231,41 @@ def step_id(ts: str = "timestamp"):
 
 
 def start_consumer_report(records: DataFrame, out_dir: str, checkpoint: str, trigger: dict = EVERY_10_SECONDS) -> StreamingQuery:
-    """Consumes the topic and, per 10-second arrival step and event date, reports the step's total, count and running total.
-
-    Each micro-batch decodes its records and writes, under its micro-batch
-    id: the summary rows (with the running total so far), a ten-row detail
-    preview and a category breakdown per step into ``out_dir``, and its
-    per-(step, date) totals into a ledger kept inside the checkpoint folder.
-    Offsets and ledger thus live and move together: a replayed micro-batch
-    rewrites its own entries, and a new checkpoint starts a new ledger.
-    ``read_consumer_report`` rebuilds the report from the ledger.
-    """
-    from cartflow.operators.report import preview_details
+    """Consumes the topic and keeps its report by 10-second arrival step.
 
-    spark = records.sparkSession
-    ledger = f"{checkpoint}/ledger"
+    Each micro-batch decodes its records and files what they add to the
+    report (totals, categories, detail preview) under its own id, so a replay
+    replaces its own part and no trigger reads earlier ones.
+    ``read_consumer_report`` puts the parts together.
+    """
+    from cartflow.plans.stores import write_batch_parts
 
     def report(batch: DataFrame, micro_batch: int) -> None:
-        decoded = decode_records(spread_rows(batch), keep=("timestamp",)).withColumn("batch_id", step_id("record_timestamp"))
-        decoded = decoded.persist()
-        try:
-            if decoded.isEmpty():
-                return
-            cells = decoded.groupBy("batch_id", "event_date").agg(
-                F.sum(amount()).alias("total"), F.count("event_id").alias("transaction_count")
-            ).persist()
-            tag = F.lit(micro_batch)
-            overwrite_partitions(cells.withColumn("micro_batch", tag), ledger, ["micro_batch"])
-            earlier = read_or_empty(spark, ledger, "batch_id bigint, total decimal(28,2), micro_batch int")
-            before = earlier.where(F.col("micro_batch") < micro_batch).agg(F.sum("total").alias("t")).first()["t"]
-            summary = _summary_rows(cells, before)
-            overwrite_partitions(summary.withColumn("micro_batch", tag), f"{out_dir}/summary", ["micro_batch"])
-            overwrite_partitions(preview_details(decoded).withColumn("micro_batch", tag), f"{out_dir}/preview", ["micro_batch"])
-            overwrite_partitions(
-                category_breakdown(decoded, by=("batch_id",)).withColumn("micro_batch", tag), f"{out_dir}/categories", ["micro_batch"]
-            )
-            cells.unpersist()
-        finally:
-            decoded.unpersist()
+        decoded = decode_records(batch, keep=("timestamp",)).withColumn("batch_id", step_id("record_timestamp"))
+        write_batch_parts(decoded, out_dir, micro_batch)
 
     return _start(records.writeStream.foreachBatch(report), checkpoint, trigger)
 
 
-def _summary_rows(cells: DataFrame, prior=None) -> DataFrame:
-    """Report rows from per-(step, date) totals: the running total runs over steps, all dates."""
-    steps = cells.groupBy("batch_id").agg(F.coalesce(F.sum("total"), F.lit(0)).alias("_step_total"))
-    run = running_sum(steps, "batch_id", "_step_total", "_running", batch_bucket(), materialize=False).select("batch_id", "_running")
-    if prior is not None:
-        run = run.withColumn("_running", F.col("_running") + F.lit(prior).cast("decimal(28,2)"))
-    return cells.join(run, "batch_id").select(
-        "batch_id",
-        "event_date",
-        money_double("total").alias("daily_total"),
-        F.col("transaction_count").cast("long").alias("transaction_count"),
-        money_double("_running").alias("running_total"),
-    )
-
-
-def read_consumer_report(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Per step and event date: the step's total and count, and the running total over all steps so far.
+def read_consumer_report(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per step and event date: the step's total and count, and the running total over all steps so far."""
+    from cartflow.plans.stores import merge_cells
 
-    Rebuilt from the ledger in the checkpoint folder. Entries that different
-    micro-batches wrote for the same step are merged first, so the report is
-    right however the topic was cut into triggers.
-    """
-    cells = checkpointed(
-        spark.read.parquet(f"{checkpoint}/ledger")
-        .groupBy("batch_id", "event_date")
-        .agg(F.sum("total").alias("total"), F.sum("transaction_count").alias("transaction_count"))
-    )
-    return _summary_rows(cells)
+    return summarise_cells(merge_cells(spark, out_dir)).drop("processed_at")
 
 
-def start_batch_report(events: DataFrame, out_dir: str, checkpoint: str, as_of=None, trigger: dict = EVERY_10_SECONDS) -> StreamingQuery:
-    """Writes the per-batch report as landed batches arrive.
+def start_batch_report(events: DataFrame, out_dir: str, checkpoint: str, trigger: dict = EVERY_10_SECONDS) -> StreamingQuery:
+    """Files what each micro-batch of landed events adds to the per-batch report; ``publish_batch_report`` writes the report."""
+    from cartflow.plans.stores import write_batch_parts
 
-    The running total starts from the last total line written by an earlier
-    micro-batch, so a restart from the checkpoint continues the total rather
-    than resetting it, and a replayed micro-batch rewrites its own report.
-    """
-    from cartflow.plans.stores import previous_running_total, write_batch_report
+    return _start(events.writeStream.foreachBatch(lambda batch, tag: write_batch_parts(batch, out_dir, tag)), checkpoint, trigger)
 
-    spark = events.sparkSession
 
-    def report(batch: DataFrame, micro_batch: int) -> None:
-        prior = previous_running_total(spark, out_dir, micro_batch)
-        write_batch_report(batch, out_dir, micro_batch, as_of=as_of, prior_total=prior)
+def start_daily_upsert(events: DataFrame, store_dir: str, checkpoint: str, trigger: dict = EVERY_10_SECONDS) -> StreamingQuery:
+    """Merges each micro-batch into the whole-day statistics table; a restart goes on after the last one merged."""
+    from cartflow.plans.stores import merge_daily_stats
 
-    return _start(events.writeStream.foreachBatch(report), checkpoint, trigger)
+    return _start(events.writeStream.foreachBatch(lambda batch, tag: merge_daily_stats(batch, store_dir, tag)), checkpoint, trigger)
 
 
 def start_publish(
@@ -395,9 +312,9 @@ def start_producer(
 def start_ledger(events: DataFrame, ledger_dir: str, checkpoint: str, trigger: dict = EVERY_10_SECONDS) -> StreamingQuery:
     """Writes each landed batch's running-total ledger entries: per (batch, date) total and ids counted.
 
-    Entries are stamped with the time they are written, and a reader keeps
-    each batch's latest write, so a batch replayed after a restart replaces
-    its earlier entry instead of being counted twice.
+    Entries are filed under their micro-batch, so one that is replayed after a
+    restart replaces its own entries; those of a batch that came in several
+    micro-batches add up.
     """
     from cartflow.plans.stores import ledger_entries
 
@@ -408,16 +325,16 @@ def start_ledger(events: DataFrame, ledger_dir: str, checkpoint: str, trigger: d
     return _start(events.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
-def start_landing(records: DataFrame, table_dir: str, quarantine_dir: str, checkpoint: str, trigger: dict = EVERY_10_SECONDS) -> StreamingQuery:
+def start_landing(records: DataFrame, parts_dir: str, quarantine_dir: str, checkpoint: str, trigger: dict = EVERY_10_SECONDS) -> StreamingQuery:
     """Lands each micro-batch of topic records: valid events once per id by date, failing records quarantined.
 
-    Each micro-batch merges into the landed table, so an id seen again in a
-    later batch keeps its earliest copy, and its quarantined records are
-    filed under its micro-batch id, so a replay replaces them.
+    Landed copies and quarantined records are filed under the micro-batch id,
+    so a replay replaces them; an id seen in several micro-batches keeps its
+    earliest copy when the table is read or published.
     """
     from cartflow.plans.stores import land_records
 
     def land(batch: DataFrame, micro_batch: int) -> None:
-        land_records(spread_rows(batch), table_dir, quarantine_dir, tag=micro_batch)
+        land_records(batch, parts_dir, quarantine_dir, tag=micro_batch)
 
     return _start(records.writeStream.foreachBatch(land), checkpoint, trigger)

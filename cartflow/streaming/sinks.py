@@ -37,14 +37,14 @@ def replace_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def kafka_sink_options(bootstrap_servers: str, topic: str = TOPIC, acks: str = "1", linger_ms: int = 1000, batch_size: int = 100, retries: int = 3) -> dict[str, str]:
+def kafka_sink_options(bootstrap_servers: str, topic: str = TOPIC, acks: str = "all", linger_ms: int = 1000, batch_bytes: int = 16_384, retries: int = 3) -> dict[str, str]:
     """Producer settings for Spark's Kafka sink: keyed messages on the purchase topic."""
     return {
         "kafka.bootstrap.servers": bootstrap_servers,
         "topic": topic,
         "kafka.acks": acks,
         "kafka.linger.ms": str(linger_ms),
-        "kafka.batch.size": str(batch_size),
+        "kafka.batch.size": str(batch_bytes),
         "kafka.retries": str(retries),
     }
 

@@ -6,16 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartflow.schema import LANDED_SCHEMA, RECORD_SCHEMA, TOPIC
 
-# Files taken per trigger when replaying a folder, so a backfill over a large
-# folder proceeds in bounded micro-batches instead of one batch of everything.
-FILES_PER_TRIGGER = 64
-
 
 def kafka_source_options(
     bootstrap_servers: str,
     topic: str = TOPIC,
     starting_offsets: str = "earliest",
-    fail_on_data_loss: bool = False,
+    fail_on_data_loss: bool = True,
     max_offsets_per_trigger: int | None = None,
     min_partitions: int | None = None,
 ) -> dict[str, str]:
@@ -55,32 +51,29 @@ def read_records(
     return reader.load(path)
 
 
-def read_landed_events(
-    spark: SparkSession,
-    path: str,
-    file_glob: str | None = None,
-    max_files_per_trigger: int | None = FILES_PER_TRIGGER,
-) -> DataFrame:
+def stored_table(base_dir: str, name: str) -> str:
+    """A path that a file stream can read, whether the table is one file or a folder of part files.
+
+    A file stream takes folders and patterns but no plain file; this pattern matches the table's own path alone.
+    """
+    return f"{base_dir.rstrip('/')}/{name}.parque[t]"
+
+
+def read_landed_events(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed purchase events as a stream over a Parquet folder.
 
     New files are picked up oldest first; ``max_files_per_trigger`` bounds
-    each micro-batch, and ``file_glob`` selects files within the folder.
+    each micro-batch of a live stream or a long backfill.
     """
     reader = spark.readStream.schema(LANDED_SCHEMA).option("latestFirst", "false")
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
 
 
-def read_record_files(
-    spark: SparkSession, path: str, file_glob: str | None = None, max_files_per_trigger: int | None = FILES_PER_TRIGGER
-) -> DataFrame:
+def read_record_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The topic replayed from a Parquet folder of records, as a stream."""
     opts = {"latestFirst": "false"}
-    if file_glob:
-        opts["pathGlobFilter"] = file_glob
     if max_files_per_trigger:
         opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
     return read_records(spark, "parquet", opts, path)

@@ -5,9 +5,11 @@ import os
 
 from pyspark.sql import functions as F
 
-from cartflow.operators.aggregates import daily_figures
+from cartflow.operators.aggregates import category_breakdown, daily_figures, daily_summary
+from cartflow.operators.lateness import window_totals_by_lateness, with_lateness_flag
+from cartflow.plans import stores
 from cartflow.streaming import jobs
-from cartflow.streaming.sources import read_landed_events, read_record_files
+from cartflow.streaming.sources import read_landed_events, read_record_files, stored_table
 from tests.landing import event, write_batch
 
 T = "2024-01-15T"
@@ -48,13 +50,53 @@ def test_complete_mode_keeps_late_rows(spark, scratch_dir):
     assert _minutes(rows) == [("10:00", 3), ("10:25", 1), ("10:30", 1)]
 
 
-def test_side_output_holds_exactly_the_dropped_rows(spark, scratch_dir):
+def test_late_rows_and_totals_come_from_one_decision(spark, scratch_dir):
     land = os.path.join(scratch_dir, "land")
     _late_data_landing(land)
+    flagged = with_lateness_flag(spark.read.parquet(land))
+    # Batch 1 saw 10:30, which closes all minutes that end by 10:20.
+    assert sorted(r["event_id"] for r in flagged.where("late").collect()) == ["c", "d"]
+    totals = {r["window_start"].strftime("%H:%M"): (r["on_time_total"], r["late_total"], r["late_count"]) for r in window_totals_by_lateness(flagged).collect()}
+    assert totals == {"10:00": (1.0, 7.0, 2), "10:25": (5.0, 0.0, 0), "10:30": (2.0, 0.0, 0)}
+
+
+def test_repeated_ids_go_while_they_are_remembered(spark, scratch_dir):
+    land = os.path.join(scratch_dir, "land")
+    write_batch(land, 0, [event("a", T + "10:00:10Z", 1.0, 0), event("a", T + "10:00:10Z", 1.0, 0), event(None, T + "10:00:10Z", 1.0, 0)])
+    write_batch(land, 1, [event("a", T + "10:00:10Z", 1.0, 1), event("b", T + "10:01:00Z", 2.0, 1), event(None, "no time", 1.0, 1)])
     out, chk = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "chk")
-    jobs.run_to_end(jobs.start_watermark_side_output(_stream(spark, land), out, chk))
-    dropped = spark.read.parquet(f"{out}/dropped").collect()
-    assert [r["event_id"] for r in dropped] == ["d"]
+    jobs.run_to_end(jobs.start_drop_duplicates(_stream(spark, land), out, chk))
+    assert sorted(str(r["event_id"]) for r in spark.read.parquet(f"{out}/events").collect()) == ["None", "None", "a", "b"]
+
+
+def test_results_do_not_depend_on_how_input_is_cut(spark, scratch_dir):
+    """One batch in two files, and batches out of order."""
+    land = os.path.join(scratch_dir, "land")
+    write_batch(land, 0, [event("a", T + "10:00:00Z", 10.0, 10)])
+    write_batch(land, 1, [event("b", T + "10:00:01Z", 5.0, 9), event("c", T + "10:00:01Z", 2.0, 10)])
+    write_batch(land, 2, [event("d", T + "10:00:02Z", 1.0, 11)])
+    table = spark.read.parquet(land)
+    path = lambda name: os.path.join(scratch_dir, name)
+    rows = lambda df: sorted(map(tuple, df.collect()), key=str)
+    jobs.run_to_end(jobs.start_batch_report(_stream(spark, land), path("parts"), path("c1"), jobs.AVAILABLE_NOW))
+    assert rows(stores.publish_batch_report(spark, path("parts"), path("report"), "2026-04-01T00:00:00Z")) == rows(daily_summary(table, "2026-04-01T00:00:00Z"))
+    jobs.run_to_end(jobs.start_category_breakdown(_stream(spark, land), path("cat"), path("c2")))
+    assert rows(jobs.read_category_breakdown(spark, path("cat"))) == rows(category_breakdown(table, ("batch_id",)))
+    jobs.run_to_end(jobs.start_daily_upsert(_stream(spark, land), path("store"), path("c3"), jobs.AVAILABLE_NOW))
+    assert rows(stores.read_daily_stats_table(spark, path("store")).drop("last_batch_id")) == rows(daily_figures(table))
+    jobs.run_to_end(jobs.start_ledger(_stream(spark, land), path("ledger"), path("c4"), jobs.AVAILABLE_NOW))
+    none = spark.createDataFrame([], "batch_id bigint, event_date date, daily_total double, transaction_count bigint, written_at timestamp")
+    assert rows(stores.resumed_running_total(none, new_ledger=spark.read.parquet(path("ledger")))) == rows(stores.resumed_running_total(none, table))
+
+
+def test_a_stream_reads_a_table_of_one_file_or_of_many(spark, scratch_dir, sf0001):
+    events = spark.read.parquet(os.path.join(sf0001, "purchase_events.parquet"))
+    events.repartition(3).write.parquet(os.path.join(scratch_dir, "purchase_events.parquet"))
+    for folder in (sf0001, scratch_dir):
+        stream = read_landed_events(spark, stored_table(folder, "purchase_events"))
+        out = os.path.join(scratch_dir, f"out{folder == sf0001}")
+        jobs.run_to_end(jobs.start_running_total(stream, out, out + "-checkpoint"))
+        assert spark.read.parquet(f"{out}/emitted").agg(F.max("event_count")).first()[0] == events.count()
 
 
 def test_daily_stats_resume_from_checkpoint(spark, scratch_dir):
@@ -81,14 +123,16 @@ def test_replayed_batch_is_counted_once(spark, scratch_dir):
     write_batch(land, 0, [event("a", "2024-01-01T10:00:00Z", 10.50, 100), event("b", "2024-01-02T10:00:00Z", 1.25, 100)])
     write_batch(land, 1, [event("c", "2024-01-02T11:00:00Z", 2.00, 101)])
     out, chk = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "chk")
-    jobs.run_to_end(jobs.start_batch_report(_stream(spark, land), out, chk, as_of="2026-04-01T00:00:00Z", trigger=jobs.AVAILABLE_NOW))
+    jobs.run_to_end(jobs.start_batch_report(_stream(spark, land), out, chk, trigger=jobs.AVAILABLE_NOW))
     # A failure after batch 1 wrote its report but before it was committed: Spark runs it again.
     os.remove(os.path.join(chk, "commits", "1"))
     crc = os.path.join(chk, "commits", ".1.crc")
     if os.path.exists(crc):
         os.remove(crc)
     write_batch(land, 2, [event("d", "2024-01-01T12:00:00Z", 5.00, 102)])
-    jobs.run_to_end(jobs.start_batch_report(_stream(spark, land), out, chk, as_of="2026-04-01T00:00:00Z", trigger=jobs.AVAILABLE_NOW))
+    jobs.run_to_end(jobs.start_batch_report(_stream(spark, land), out, chk, trigger=jobs.AVAILABLE_NOW))
+    parts, out = out, os.path.join(scratch_dir, "report")
+    stores.publish_batch_report(spark, parts, out, as_of="2026-04-01T00:00:00Z")
     lines = {r["batch_id"]: (r["running_total"], r["running_total_text"]) for r in spark.read.parquet(f"{out}/total_line").collect()}
     assert lines == {100: (11.75, "$11.75"), 101: (13.75, "$13.75"), 102: (18.75, "$18.75")}
     summary = spark.read.parquet(f"{out}/daily_summary").collect()
@@ -108,7 +152,7 @@ def test_category_breakdown_stream_matches_table(spark, scratch_dir):
     jobs.run_to_end(jobs.start_category_breakdown(_stream(spark, land), out, chk))
     got = sorted(
         ((r["batch_id"], r["product_category"], r["category_total"], r["transaction_count"])
-         for r in spark.read.parquet(f"{out}/by_batch").collect()),
+         for r in jobs.read_category_breakdown(spark, out).collect()),
         key=str,
     )
     assert got == sorted([(7, "Home", 1.0, 1), (7, "home", 2.0, 1), (8, None, None, 1), (8, " Home", 4.0, 1)], key=str)
@@ -133,9 +177,7 @@ def test_consumer_report_over_record_files(spark, scratch_dir, sf0001):
     os.symlink(records, os.path.join(folder, "part-0.parquet"))
     out, chk = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "chk")
     jobs.run_to_end(jobs.start_consumer_report(read_record_files(spark, folder), out, chk, trigger=jobs.AVAILABLE_NOW))
-    report = jobs.read_consumer_report(spark, chk)
-    live = spark.read.parquet(f"{out}/summary").drop("micro_batch")
-    assert sorted(map(tuple, live.collect()), key=str) == sorted(map(tuple, report.collect()), key=str)
+    report = jobs.read_consumer_report(spark, out)
     rows = report.collect()
     by_step = {}
     for r in rows:
@@ -169,7 +211,6 @@ def test_producer_stream_publishes_exactly_the_generated_events(spark, scratch_d
 
 
 def test_ledger_replay_replaces_the_earlier_entry(spark, scratch_dir, sf0001):
-    from cartflow.plans import stores
     from cartflow.sources.tables import prior_ledger
 
     land = os.path.join(scratch_dir, "land")

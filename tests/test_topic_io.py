@@ -15,7 +15,7 @@ def test_kafka_source_options():
         "kafka.bootstrap.servers": "broker:9092",
         "subscribe": TOPIC,
         "startingOffsets": "earliest",
-        "failOnDataLoss": "false",
+        "failOnDataLoss": "true",
         "maxOffsetsPerTrigger": "5000",
         "minPartitions": "64",
     }
@@ -23,8 +23,8 @@ def test_kafka_source_options():
 
 def test_kafka_sink_options_carry_the_producer_settings():
     opts = kafka_sink_options("broker:9092")
-    assert opts["topic"] == TOPIC and opts["kafka.acks"] == "1" and opts["kafka.linger.ms"] == "1000"
-    assert opts["kafka.batch.size"] == "100" and opts["kafka.retries"] == "3"
+    assert opts["topic"] == TOPIC and opts["kafka.acks"] == "all" and opts["kafka.linger.ms"] == "1000"
+    assert opts["kafka.batch.size"] == "16384" and opts["kafka.retries"] == "3"
 
 
 def test_records_folder_round_trip(spark, sf0001, scratch_dir):
