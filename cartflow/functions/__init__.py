@@ -1,31 +1 @@
-"""Column expressions shared by the operators; all run JVM-side."""
-
-from cartflow.functions.money import (
-    amount,
-    cents,
-    dollar_text,
-    half_up_ratio,
-    money_double,
-)
-from cartflow.functions.time import (
-    format_utc_seconds,
-    parse_event_time,
-    iso_utc_text,
-    utc_wall_clock,
-    utc_date,
-    zone_date,
-)
-
-__all__ = [
-    "amount",
-    "cents",
-    "dollar_text",
-    "format_utc_seconds",
-    "half_up_ratio",
-    "money_double",
-    "parse_event_time",
-    "iso_utc_text",
-    "utc_wall_clock",
-    "utc_date",
-    "zone_date",
-]
+"""Column expressions for money and time."""

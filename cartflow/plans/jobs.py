@@ -89,17 +89,17 @@ def generate_purchases_like_table(spark: SparkSession, base_dir: str) -> DataFra
 def purchase_stream_generator(spark: SparkSession, base_dir: str, rate: float = 1000.0) -> DataFrame:
     """Runs the generated purchase stream until its cap and returns what it emitted.
 
-    The cap is the landed table's size; event time advances ``1 / rate``
-    seconds per event whatever the wall-clock pace of the triggers.
+    The cap is the landed table's size. A trigger each second emits ``rate``
+    events, whose event times are ``1 / rate`` seconds apart.
     """
     n = _generator_size(spark, base_dir)
     root = run_dir(spark, "purchase_stream_generator")
-    stream = generate_purchase_stream(spark, rate, n, GENERATOR_SEED, GENERATOR_START, price_bands(spark, base_dir), rows_per_batch=max(1, n // 8 + 1))
+    stream = generate_purchase_stream(spark, rate, n, GENERATOR_SEED, GENERATOR_START, price_bands(spark, base_dir), rows_per_batch=max(1, int(rate)))
     query = (
         stream.writeStream.format("parquet")
         .option("path", f"{root}/events")
         .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(processingTime="0 seconds")
+        .trigger(processingTime="1 second")
         .start()
     )
     try:

@@ -88,17 +88,7 @@ RULES = [
     "bad_timestamp",
 ]
 
-# Generator vocabulary: product categories with their allowed unit price
-# range in dollars, and the choice lists of the other fields.
-CATEGORY_PRICE_RANGES = [
-    ("Electronics", 50.0, 2000.0),
-    ("Clothing", 20.0, 300.0),
-    ("Books", 10.0, 80.0),
-    ("Home", 25.0, 500.0),
-    ("Sports", 15.0, 400.0),
-    ("Food", 5.0, 100.0),
-]
-CATEGORIES = [c for c, _, _ in CATEGORY_PRICE_RANGES]
+# Generator vocabulary: the choice lists of fields that have no table of their own.
 CUSTOMER_SEGMENTS = ["Premium", "Regular", "Budget"]
 PAYMENT_METHODS = ["Credit Card", "Debit Card", "PayPal", "Bank Transfer"]
 ORDER_SOURCES = ["Web", "Mobile App", "Store"]
