@@ -19,8 +19,6 @@ CORRUPT_COLUMN = "corrupt_record"
 
 _CORRUPT_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [T.StructField(CORRUPT_COLUMN, T.StringType(), True)])
 # Every field read as raw text: non-null exactly when the key is present with a
-# non-null JSON value, whatever its type.
-# Every field read as raw text: non-null exactly when the key is present with a
 # non-null JSON value, whatever its type. Any well-formed object fits, so the
 # corrupt-record column is set only for values that are not JSON objects.
 _PROBE = "__cartflow_unparsed"
@@ -28,6 +26,17 @@ _RAW_SCHEMA = T.StructType([T.StructField(f.name, T.StringType(), True) for f in
 _PROBE_SCHEMA = T.StructType([T.StructField(_PROBE, T.StringType(), True)])
 
 
+_TEXT_FIELDS = [f.name for f in EVENT_SCHEMA.fields if isinstance(f.dataType, T.StringType)] + ["country", "city"]
+_NUMBER_FIELDS = [f.name for f in EVENT_SCHEMA.fields if isinstance(f.dataType, T.DoubleType)]
+# What Spark's reader would take although it does not fit: a boolean, object or
+# array as text, and a quoted NaN or infinity as a number. Matched up to the value.
+_MISFIT = (
+    rf'(?<!\\)"(?:{"|".join(_TEXT_FIELDS)})"(?=\s*:\s*(?:true|false|\{{|\[))'
+    rf'|(?<!\\)"(?:{"|".join(_NUMBER_FIELDS)})"(?=\s*:\s*"[+-]?(?:NaN|INF|Infinity)")'
+)
+_ENDS_WITH_OBJECT = r"\}\s*\z"
+
+
 _QUOTED_NON_FINITE = '"(unit_price|total_amount|discount_percentage)":"(NaN|Infinity|-Infinity)"'
 
 
@@ -37,6 +46,17 @@ def value_text(value: Column | str = "value") -> Column:
     return v.cast("string")
 
 
+def object_text(value: Column | str = "value") -> Column:
+    """The value as text if an object ends it, else null: Spark's reader would ignore what follows an object."""
+    text = value_text(value)
+    return F.when(text.rlike(_ENDS_WITH_OBJECT), text)
+
+
+def fitting_text(value: Column | str = "value") -> Column:
+    """``object_text`` with a key of no meaning in place of those whose value does not fit, so that their fields are null."""
+    return F.regexp_replace(object_text(value), _MISFIT, '"_misfit"')
+
+
 def parse_value(value: Column | str = "value", keep_corrupt: bool = False) -> Column:
     """The value parsed into an event struct.
 
@@ -47,10 +67,15 @@ def parse_value(value: Column | str = "value", keep_corrupt: bool = False) -> Co
     cleanly. That option stops Catalyst from narrowing the parse to the fields
     a query uses, so it is off unless asked for.
     """
-    text = value_text(value)
     if keep_corrupt:
-        return F.from_json(text, _CORRUPT_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
-    return F.from_json(text, EVENT_SCHEMA)
+        text, fitting = value_text(value), fitting_text(value)
+        parsed = F.from_json(F.coalesce(fitting, text), _CORRUPT_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
+        nothing = F.from_json(F.lit("{}"), _CORRUPT_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
+        # Text after an object leaves no field; a value that does not fit leaves the others.
+        cut_off = fitting.isNull() & text.rlike(r"\A\s*\{")
+        corrupt = F.when(cut_off | (fitting != text) | parsed[CORRUPT_COLUMN].isNotNull(), text)
+        return F.when(cut_off, nothing).otherwise(parsed).withField(CORRUPT_COLUMN, corrupt)
+    return F.from_json(fitting_text(value), EVENT_SCHEMA)
 
 
 def decode_events(records: DataFrame, keep_corrupt: bool = False) -> DataFrame:
@@ -75,7 +100,7 @@ def decode_records(records: DataFrame, keep: tuple[str, ...] = ("topic", "partit
 
 def raw_fields(value: Column | str = "value") -> Column:
     """The value parsed with every field as text, plus the probe column set for non-objects."""
-    return F.from_json(value_text(value), _RAW_SCHEMA, {"columnNameOfCorruptRecord": _PROBE})
+    return F.from_json(object_text(value), _RAW_SCHEMA, {"columnNameOfCorruptRecord": _PROBE})
 
 
 def typed_fields(value: Column | str = "value") -> Column:
@@ -85,7 +110,7 @@ def typed_fields(value: Column | str = "value") -> Column:
     narrowed parse per field referenced, which would read each value once
     per field.
     """
-    return F.from_json(value_text(value), EVENT_SCHEMA, {"mode": "PERMISSIVE"})
+    return F.from_json(fitting_text(value), EVENT_SCHEMA, {"mode": "PERMISSIVE"})
 
 
 def bad_fields(raw: Column, typed: Column) -> Column:
@@ -105,6 +130,10 @@ def bad_fields(raw: Column, typed: Column) -> Column:
             v = typed[name]
             bad = bad | F.isnan(v) | v.isin(float("inf"), float("-inf"))
         checks.append(F.when(bad, F.lit(name)))
+        if isinstance(f.dataType, T.StructType):
+            for inner in f.dataType.names:
+                given = F.get_json_object(raw[name], f"$.{inner}").isNotNull()
+                checks.append(F.when(typed[name].isNotNull() & typed[name][inner].isNull() & given, F.lit(f"{name}.{inner}")))
     return F.array_compact(F.array(*checks))
 
 
@@ -115,9 +144,9 @@ def is_object(raw: Column) -> Column:
 
 def is_object_text(value: Column | str = "value") -> Column:
     """True when the value is a well-formed JSON object."""
-    text = value_text(value)
+    text = object_text(value)
     probe = F.from_json(text, _PROBE_SCHEMA, {"columnNameOfCorruptRecord": _PROBE})
-    return (F.length(text) > 0) & probe.isNotNull() & probe[_PROBE].isNull()
+    return text.isNotNull() & probe.isNotNull() & probe[_PROBE].isNull()
 
 
 def encode_events(events: DataFrame) -> DataFrame:

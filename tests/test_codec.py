@@ -6,6 +6,8 @@ import math
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from cartflow.operators.quality import check_types
+from cartflow.plans.topic import undecodable_records
 from cartflow.plans import topic
 from cartflow.schema import EVENT_FIELDS, EVENT_SCHEMA, RECORD_SCHEMA
 from cartflow.sources.codec import decode_events, decode_records, encode_events
@@ -138,3 +140,29 @@ def test_non_finite_numbers_are_written_as_number_tokens(spark):
     assert back["product_name"] == 'x","unit_price":"NaN'
     obj, _ = pyref.load_object(text.encode())
     assert math.isnan(obj["unit_price"])
+
+
+def test_values_that_do_not_fit_are_null_and_reported(spark):
+    """Made-up messages, each with one value that a lenient reader would take."""
+    cases = {
+        '{"event_id": true, "currency": "USD"}': ["event_id"],
+        '{"customer_id":{"a":1},"currency":"USD"}': ["customer_id"],
+        '{"product_id":[1],"currency":"USD"}': ["product_id"],
+        '{"total_amount":"NaN","currency":"USD"}': ["total_amount"],
+        '{"location":{"country":false,"city":"Paris"},"currency":"USD"}': ["location.country"],
+        '{"location":{"country":"FR","city":["x"]},"currency":"USD"}': ["location.city"],
+    }
+    rows = [("t", 0, i, b"", v.encode(), ) for i, v in enumerate([*cases, '{"event_id":"a"} trailing', '{"event_id":"true","product_name":"a \\"event_id\\": true"}'])]
+    records = spark.createDataFrame(rows, "topic string, partition int, offset long, key binary, value binary")
+    decoded = [r.asDict(recursive=True) for r in decode_records(records, keep=("offset",), keep_corrupt=True).orderBy("record_offset").collect()]
+    for (text, (field,)), row in zip(cases.items(), decoded, strict=False):
+        outer, _, inner = field.partition(".")
+        assert (row[outer][inner] if inner else row[outer]) is None
+        assert row["currency"] == "USD"
+        assert row["corrupt_record"] == text
+    assert decoded[-2]["event_id"] is None
+    assert decoded[-2]["corrupt_record"] == '{"event_id":"a"} trailing'
+    assert decoded[-1]["event_id"] == "true"
+    assert decoded[-1]["corrupt_record"] is None
+    assert {r.offset: r.bad_fields for r in check_types(records).collect()} == dict(enumerate(cases.values()))
+    assert {r.offset: r.reason for r in undecodable_records(records).collect()} == dict.fromkeys(range(len(cases)), "bad_type") | {len(cases): "malformed"}
