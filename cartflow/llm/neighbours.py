@@ -25,8 +25,8 @@ PIVOTS = 256
 PIVOT_SAMPLE = 2048
 #: Nearest pivots under which a vector is posted.
 POSTED = 64
-#: Share of a segment, best footrule distance first, that is compared exactly: recall of ten neighbours is about 0.98 on random directions in 64 dimensions.
-COMPARED = 0.15
+#: Share of a segment's vectors, best footrule distance first, that is compared exactly. Random directions in 64 dimensions, the hardest case, need 0.2 for a recall of 0.98; the rest is for data with large groups of near copies.
+COMPARED = 0.3
 #: Vectors in a segment and queries in a block.
 SEGMENT = 16_384
 BLOCK = 1024
@@ -37,6 +37,16 @@ def _vectors(column: pa.ChunkedArray) -> np.ndarray:
     return flat.reshape(len(column), -1)
 
 
+def choose_pivots(sample: np.ndarray) -> np.ndarray:
+    """Up to PIVOTS vectors of the sample that lie apart: near copies of one vector would all say the same about others."""
+    away = np.sqrt(np.maximum(((sample**2).sum(1)[:, None] + (sample**2).sum(1) - 2 * sample @ sample.T), 0))
+    apart, chosen = np.median(away) / 2, [0]
+    for i in range(1, len(sample)):
+        if len(chosen) < PIVOTS and away[i, chosen].min() > apart:
+            chosen.append(i)
+    return sample[chosen]
+
+
 def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     """For each vector its POSTED nearest pivots, nearest first."""
     away = (pivots**2).sum(1) - 2 * vectors @ pivots.T
@@ -45,6 +55,13 @@ def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 def search_segment(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, pivots: np.ndarray, k: int, compared: float = COMPARED) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query, vector and distance of the ``k`` nearest found in one segment, for each query."""
+    # Of equal vectors only the k + 1 smallest ids can be among the nearest of any query, itself one of them.
+    _, which = np.unique(np.ascontiguousarray(vectors).view(np.dtype((np.void, vectors.itemsize * vectors.shape[1]))).ravel(), return_inverse=True)
+    by_copy = np.lexsort((ids, which))
+    start = np.flatnonzero(np.r_[True, which[by_copy][1:] != which[by_copy][:-1]])
+    place = np.arange(len(ids)) - np.repeat(start, np.diff(np.r_[start, len(ids)]))
+    few = by_copy[place <= k]
+    vectors, ids = vectors[few], ids[few]
     order = nearest_pivots(vectors, pivots)
     posted = order.shape[1]
     flat = np.argsort(order, axis=None, kind="stable")
@@ -84,7 +101,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: F.Column, k: int = 10, id_c
         return vectors.sparkSession.createDataFrame([], f"query_id bigint, rank int, {id_col} bigint, score double")
     rows = rows.where(F.size("vector") == length).groupBy("id").agg(F.min(F.struct("vector", "asks")).alias("row")).select("id", "row.*")
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(PIVOT_SAMPLE).select("vector").collect()
-    pivots = np.array(list(dict.fromkeys(tuple(r.vector) for r in sample))[:PIVOTS])
+    pivots = choose_pivots(np.array([r.vector for r in sample]))
 
     segments, blocks = math.ceil(total / SEGMENT), math.ceil((rows.where("asks").count() + 1) / BLOCK)
     numbers = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
