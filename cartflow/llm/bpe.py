@@ -31,7 +31,7 @@ from cartflow.llm.batches import text_slices
 #: Added to the last character of a word, so that entries that close a word are strings of their own.
 WORD_END = 0x1000
 #: Words and pairs of tokens that a worker remembers. Frequent ones come early, so a full memory keeps what it has.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 #: Longer words are encoded each time.
 LONGEST_REMEMBERED = 64
 #: Python's split() takes these for white space, the tokenizer doesn't.
