@@ -26,6 +26,29 @@ def test_odd_pages(page, text):
     assert html.main_text(page) == text
 
 
+STORY = "<h1>A story</h1><p>It begins here, with some words, and goes on.</p><p>Then it ends, as all stories do, some day.</p>"
+TOLD = "A story\n\nIt begins here, with some words, and goes on.\n\nThen it ends, as all stories do, some day."
+
+
+@pytest.mark.parametrize("around", ['<div class="site has-sidebar">{}</div>', '<div class="no-sidebar">{}</div>', '<div id="sidebar-layout">{}</div>', '<form id="aspnetForm" action="/">{}</form>', '<main><form>{}</form></main>', '<div aria-hidden="false">{}</div>', '<div class="comments-open">{}</div>'])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_an_article_within_a_declared_element(around, tag):
+    beside = '<div class="sidebar"><p>Some more, if you like.</p></div><form>Mail, please: <input></form><div id="comments"><p>' + "I liked this, and that, too. " * 20 + "</p></div>"
+    assert html.main_text("<body>" + around.format(f"<{tag}>{STORY}</{tag}>{beside}") + "<footer>Bye.</footer></body>") == TOLD
+
+
+def test_parts_of_an_article_named_like_its_surroundings():
+    more = '<h2 id="search">Search</h2><p>We looked, in vain, for more.</p><section id="related-work"><h2>Related work</h2><p>Others wrote stories, too, and <a href="#1">some</a> were good.</p></section>'
+    links = '<section id="related"><h2>Related</h2><h3><a href="/2">Another story</a></h3><p>It begins there, with other words, and goes on.</p></section>'
+    found = html.main_text(f"<article>{STORY}{more}{links}</article>")
+    assert found == TOLD + "\n\nSearch\n\nWe looked, in vain, for more.\n\nRelated work\n\nOthers wrote stories, too, and some were good."
+
+
+def test_words_within_a_line():
+    line = '<p>We found <a href="/hidden-gems">many gems</a>, <b aria-hidden="false">all</b> under <span class="menu">File</span>, at once.</p><p><a class="share" href="/">Tell others</a> </p>'
+    assert html.main_text(f"<article>{line}</article>") == "We found many gems, all under File, at once."
+
+
 def test_extraction_keeps_rows(spark):
     pages = spark.createDataFrame([(1, "u", PAGE), (1, "u", PAGE), (None, None, None)], "page_id long, url string, html string")
     found = html.extract_main_text(pages, keep=("url",)).collect()
