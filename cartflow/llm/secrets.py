@@ -34,12 +34,18 @@ class Rule:
     group: int = 0
 
 
+KEY = "(?:[A-Z]+ )*PRIVATE KEY-----"
+#: A private key reaches to its END line, whatever stands between (headers, line breaks written as backslash and n); one that is cut off, as far as it looks like a key.
+PRIVATE_KEY = (
+    rf"-----BEGIN {KEY}(?:(?:[^-]++|-(?!----(?:BEGIN|END) {KEY}))*+-----END {KEY}"
+    r"|(?:(?:\s|\\+[nr])*+(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+(?:[A-Za-z0-9+/=\s]++|\\+[nr/])*+)"
+)
 #: Every document is checked for these; where spans start together they are listed in this order.
 RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6, 2),
     Rule("access", r"AKIA[A-Z0-9]+", 20),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END (?:[A-Z]+ )*PRIVATE KEY-----)?"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("repository_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
 )
 SPANS = "array<struct<kind:string,start:int,end:int>>"
