@@ -158,11 +158,17 @@ def identify_languages(docs: DataFrame, languages: Languages, id_col: str = "doc
 
 
 def keep_identified(docs: DataFrame, languages: Languages, least_share: float = 0.5, text_col: str = "text") -> DataFrame:
-    """``docs`` with a main language that has at least ``least_share`` of the words; the rest has no letters or no main language."""
+    """``docs`` with a main language that has at least ``least_share`` of the words; the rest has no letters or no main language.
+
+    If ``languages`` is empty, since no text had a label, every document with letters stays.
+    """
     model = docs.sparkSession.sparkContext.broadcast(languages)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches, text_col, SLICE):
+            if not model.value.names:
+                yield part.filter(pa.array([any(map(str.isalpha, text or "")) for text in texts]))
+                continue
             names, scores, _ = model.value.identify(texts)
             yield part.filter(pa.array([name != UNDETERMINED and score >= least_share for name, score in zip(names, scores, strict=True)]))
 

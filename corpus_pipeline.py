@@ -19,7 +19,10 @@ from cartflow.plans.workspace import run_dir
 
 
 def keep_one_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without letters and those in which no language has half of the words."""
+    """Drops documents without letters and those in which no language has half of the words.
+
+    Languages are learned from the documents that have a ``lang``; if none has, only those without letters go.
+    """
     return language.keep_identified(docs, language.learn(docs))
 
 

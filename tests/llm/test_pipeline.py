@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -24,3 +25,8 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert found.keys() == {1, 3, 5, 7}
     assert "hunter" not in found[7]
     assert found[7].startswith("the</w> <</w> as sign</w> ></w> is</w>")
+
+
+def test_documents_without_labels_stay(odd_documents):
+    unlabelled = odd_documents.withColumn("lang", F.lit(None).cast("string"))
+    assert sorted(r.doc_id or 0 for r in corpus_pipeline.keep_one_language(odd_documents.sparkSession, unlabelled, "").collect()) == [0, 1, 1, 4]
