@@ -57,10 +57,11 @@ def best_match(item: str, text: str, budget: int) -> tuple[int, int] | None:
 class Matcher:
     """The pieces of a set of items, for use in a task."""
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float):
-        self.items = {i: (text, int(len(text) * error_rate)) for i, text in items}
+    def __init__(self, items: list[tuple[int | None, str]], error_rate: float):
+        self.ids = [item for item, _ in items]
+        self.items = [(text, int(len(text) * error_rate)) for _, text in items]
         pieces: dict[str, list[tuple[int, int]]] = {}
-        for i, (text, budget) in self.items.items():
+        for i, (text, budget) in enumerate(self.items):
             cuts = [len(text) * k // (budget + 1) for k in range(budget + 2)]
             for start, end in zip(cuts, cuts[1:], strict=False):
                 pieces.setdefault(text[start:end], []).append((i, end))
@@ -70,7 +71,7 @@ class Matcher:
         self.automaton.make_automaton()
 
     def match(self, text: str) -> dict[int, int]:
-        """Edit distance of each item that occurs."""
+        """Edit distance of each item that occurs, by its position in the list."""
         around: dict[int, list[int]] = {}
         for end, owners in self.automaton.iter(text):
             for item, offset in owners:
@@ -96,10 +97,10 @@ class Matcher:
         return found
 
 
-def _passes(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[list[tuple[int, str]]]:
+def _passes(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[list[tuple[int | None, str]]]:
     """The items in lots of bounded size, each small enough to send to all executors."""
     lot, size = [], 0
-    for item, text in benchmark.where(F.col(item_col).isNotNull()).select(item_col, text_col).toLocalIterator():
+    for item, text in benchmark.select(item_col, text_col).toLocalIterator():
         text = normalise(text)
         if text:
             if lot and size + len(text) > PASS_CHARS:
@@ -115,8 +116,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_
 
     An item of n normalised characters may differ by ``error_rate`` x n edits.
     Null and empty texts match nothing, on either side, and an empty benchmark
-    gives no rows. A repeated document gives its rows again; of items that
-    share an id, one is kept. Other columns are not read.
+    gives no rows. Repeated documents and items give their rows again. Every
+    item is searched for, also if it has no id or shares one with others.
+    Other columns are not read.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     schema = f"id {rows.schema['id'].dataType.simpleString()}, item bigint, distance int"
@@ -127,7 +129,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_
         def search(batches: Iterator[pa.RecordBatch], items=items) -> Iterator[pa.RecordBatch]:
             matcher = Matcher(items.value, error_rate) if items.value else None
             for part, texts in text_slices(batches, "text"):
-                hits = [(row, item, distance) for row, text in enumerate(texts if matcher else []) if text for item, distance in matcher.match(normalise(text)).items()]
+                hits = [(row, matcher.ids[item], distance) for row, text in enumerate(texts if matcher else []) if text for item, distance in matcher.match(normalise(text)).items()]
                 where, which, distances = zip(*hits, strict=True) if hits else ((), (), ())
                 yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(where, pa.int64())), pa.array(which, pa.int64()), pa.array(distances, pa.int32())], ["id", "item", "distance"])
 
