@@ -16,7 +16,7 @@ from cartflow.operators.quality import validate
 from cartflow.plans import stores
 from cartflow.plans.tables import REPORT_AS_OF
 from cartflow.plans.workspace import run_dir
-from cartflow.sources.codec import decode_events, encode_events
+from cartflow.sources.codec import DAILY_FIELDS, decode_events, encode_events
 from cartflow.sources.generate import generate_purchase_stream, generate_purchases
 from cartflow.sources.tables import PURCHASE_EVENTS, PURCHASE_RECORDS, price_bands, prior_ledger, purchase_events, purchase_records
 from cartflow.streaming import jobs
@@ -53,7 +53,7 @@ def land_purchase_events(spark: SparkSession, base_dir: str) -> DataFrame:
 def reprocess_dates(spark: SparkSession, base_dir: str, from_date: str = REPROCESS_FROM, to_date: str = REPROCESS_TO) -> DataFrame:
     """Recomputes the daily statistics of a date range from the topic, overwriting only those dates."""
     table = f"{run_dir(spark, 'reprocess_dates')}/daily_stats"
-    stores.reprocess_dates(decode_events(purchase_records(spark, base_dir)), from_date, to_date, table)
+    stores.reprocess_dates(decode_events(purchase_records(spark, base_dir), fields=DAILY_FIELDS), from_date, to_date, table)
     return stores.read_dates(spark, table, from_date, to_date)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from cartflow.plans.workspace import run_dir
 from cartflow.schema import LANDED_SCHEMA, extend
-from cartflow.sources.codec import decode_events
+from cartflow.sources.codec import DAILY_FIELDS, decode_events
 from cartflow.sources.tables import PURCHASE_EVENTS, PURCHASE_RECORDS
 from cartflow.streaming import jobs
 from cartflow.streaming.sources import read_landed_events, read_record_files, stored_table
@@ -54,7 +54,7 @@ def daily_stats_from_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole-day statistics kept on the topic stream, straight from the decoded messages."""
     out, chk = stream_folders(spark, "daily_stats_from_topic")
     records = read_record_files(spark, stored_table(base_dir, PURCHASE_RECORDS))
-    jobs.run_to_end(jobs.start_daily_stats(decode_events(records), out, chk))
+    jobs.run_to_end(jobs.start_daily_stats(decode_events(records, fields=DAILY_FIELDS), out, chk))
     return jobs.read_latest_emitted(spark, out, ["event_date"], _DAY_SCHEMA)
 
 

@@ -1,41 +1,35 @@
 """JSON wire format of purchase events.
 
-Decoding parses the message value against the fixed event schema with
-``from_json``; encoding builds the value with ``to_json`` and keys each
-message by customer so that one customer's events share a topic partition.
-Both stay inside Spark's JVM expressions and work on streams as on tables.
+Decoding parses each message value once, keeping how every field was written,
+and takes the fields that fit the fixed event schema; encoding builds the
+value with ``to_json`` and keys each message by customer, so that one
+customer's events share a topic partition. Both stay inside Spark's JVM expressions and work on streams as on tables.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartflow.operators.enrich import with_event_time
-from cartflow.schema import EVENT_FIELDS, EVENT_SCHEMA
+from cartflow.schema import EVENT_FIELDS, EVENT_SCHEMA, extend
 
 CORRUPT_COLUMN = "corrupt_record"
-
-_CORRUPT_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [T.StructField(CORRUPT_COLUMN, T.StringType(), True)])
-# Every field read as raw text: non-null exactly when the key is present with a
-# non-null JSON value, whatever its type. Any well-formed object fits, so the
-# corrupt-record column is set only for values that are not JSON objects.
-_PROBE = "__cartflow_unparsed"
-_RAW_SCHEMA = T.StructType([T.StructField(f.name, T.StringType(), True) for f in EVENT_SCHEMA.fields] + [T.StructField(_PROBE, T.StringType(), True)])
-_PROBE_SCHEMA = T.StructType([T.StructField(_PROBE, T.StringType(), True)])
-
-
-_TEXT_FIELDS = [f.name for f in EVENT_SCHEMA.fields if isinstance(f.dataType, T.StringType)] + ["country", "city"]
-_NUMBER_FIELDS = [f.name for f in EVENT_SCHEMA.fields if isinstance(f.dataType, T.DoubleType)]
-# What Spark's reader would take although it does not fit: a boolean, object or
-# array as text, and a quoted NaN or infinity as a number. Matched up to the value.
-_MISFIT = (
-    rf'(?<!\\)"(?:{"|".join(_TEXT_FIELDS)})"(?=\s*:\s*(?:true|false|\{{|\[))'
-    rf'|(?<!\\)"(?:{"|".join(_NUMBER_FIELDS)})"(?=\s*:\s*"[+-]?(?:NaN|INF|Infinity)")'
-)
-_ENDS_WITH_OBJECT = r"\}\s*\z"
-
+#: The fields that daily figures are made of.
+DAILY_FIELDS = ("event_id", "timestamp", "total_amount")
+
+#: How a VARIANT says that a value was written, for each type that it may be read as.
+WRITTEN_AS = {
+    T.StringType: ["STRING", "BIGINT", "DECIMAL", "DOUBLE"],
+    T.IntegerType: ["BIGINT"],
+    T.DoubleType: ["BIGINT", "DECIMAL", "DOUBLE"],
+    T.BooleanType: ["BOOLEAN"],
+    T.StructType: ["OBJECT"],
+}
 
 _QUOTED_NON_FINITE = '"(unit_price|total_amount|discount_percentage)":"(NaN|Infinity|-Infinity)"'
 
@@ -46,107 +40,120 @@ def value_text(value: Column | str = "value") -> Column:
     return v.cast("string")
 
 
-def object_text(value: Column | str = "value") -> Column:
-    """The value as text if an object ends it, else null: Spark's reader would ignore what follows an object."""
-    text = value_text(value)
-    return F.when(text.rlike(_ENDS_WITH_OBJECT), text)
-
-
-def fitting_text(value: Column | str = "value") -> Column:
-    """``object_text`` with a key of no meaning in place of those whose value does not fit, so that their fields are null."""
-    return F.regexp_replace(object_text(value), _MISFIT, '"_misfit"')
+def _only_object(schema: T.StructType) -> Column:
+    """The value's JSON object read by ``schema``, in an array of one; null in it unless the value is exactly one well-formed object.
 
+    Spark's reader stops after the first complete value. The text is therefore
+    read as the first of two array elements, the second of which holds a hash
+    of the text: only if both are there, and nothing else, was all of it read.
+    """
+    text = value_text()
+    check = F.xxhash64(text)
+    framed = F.concat(F.lit("["), text, F.lit(',{"_check":'), check, F.lit("}]"))
+    parts = F.from_json(framed, T.ArrayType(extend(schema, ("_check", T.LongType()))), {"allowSingleQuotes": "false"})
+    return F.transform(F.array(parts), lambda p: F.when((F.size(p) == 2) & (p[1]["_check"] == check), p[0]))
 
-def parse_value(value: Column | str = "value", keep_corrupt: bool = False) -> Column:
-    """The value parsed into an event struct.
 
-    A field whose JSON value does not fit its type is null and the others
-    survive; a null, empty, malformed or non-object value gives a null or
-    all-null struct. With ``keep_corrupt`` the struct also carries
-    ``corrupt_record``: the original text of a value that did not decode
-    cleanly. That option stops Catalyst from narrowing the parse to the fields
-    a query uses, so it is off unless asked for.
-    """
-    if keep_corrupt:
-        text, fitting = value_text(value), fitting_text(value)
-        parsed = F.from_json(F.coalesce(fitting, text), _CORRUPT_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
-        nothing = F.from_json(F.lit("{}"), _CORRUPT_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
-        # Text after an object leaves no field; a value that does not fit leaves the others.
-        cut_off = fitting.isNull() & text.rlike(r"\A\s*\{")
-        corrupt = F.when(cut_off | (fitting != text) | parsed[CORRUPT_COLUMN].isNotNull(), text)
-        return F.when(cut_off, nothing).otherwise(parsed).withField(CORRUPT_COLUMN, corrupt)
-    return F.from_json(fitting_text(value), EVENT_SCHEMA)
+def _leaves(event: Column, schema: T.StructType, kind: type) -> list[Column]:
+    """The fields of ``event`` of one type, those of nested objects included."""
+    own = [event[f.name] for f in schema.fields if isinstance(f.dataType, kind)]
+    return own + [leaf for f in schema.fields if isinstance(f.dataType, T.StructType) for leaf in _leaves(event[f.name], f.dataType, kind)]
 
 
-def decode_events(records: DataFrame, keep_corrupt: bool = False) -> DataFrame:
-    """Topic records to typed events with event time, one row per record.
+def _in_doubt(event: Column, schema: T.StructType) -> Column:
+    """Whether a typed field may hide a value that does not fit: it is null, or Spark took what was written in another type.
 
-    Key, partition, offset and broker time are dropped; use
-    ``decode_records`` to keep them.
+    That is a boolean, object or array as text, and a quoted NaN or infinity as a number.
     """
-    return decode_records(records, keep=(), keep_corrupt=keep_corrupt)
+    look_alike = F.exists(F.array(*_leaves(event, schema, T.StringType)), lambda v: v.isNull() | v.rlike(r"\A(?:true\z|false\z|\{|\[)"))
+    others = [v.isNull() for kind in (T.IntegerType, T.BooleanType) for v in _leaves(event, schema, kind)]
+    not_finite = [~(F.abs(v) < float("inf")) | v.isNull() for v in _leaves(event, schema, T.DoubleType)]
+    return reduce(Column.__or__, [look_alike, *others, *not_finite])
+
+
+def _judged(written: Column, event: Column, schema: T.StructType, finite_only: bool, prefix: str = "") -> list[Column]:
+    """For each field its name, how it was written, how it may be written, and whether its typed value was lost."""
+    rows = []
+    for f in schema.fields:
+        v, typed = (F.try_variant_get(written, f"$.{f.name}", "variant") if prefix else written[f.name]), event[f.name]
+        lost = typed.isNull() | ~(F.abs(typed) < float("inf")) if finite_only and isinstance(f.dataType, T.DoubleType) else typed.isNull()
+        kind = F.regexp_extract(F.schema_of_variant(v), "^[A-Z]+", 0)
+        rows.append(F.struct(F.lit(prefix + f.name).alias("name"), kind.alias("kind"), F.lit(WRITTEN_AS[type(f.dataType)]).alias("fits"), lost.alias("lost")))
+        if isinstance(f.dataType, T.StructType):
+            rows += _judged(v, typed, f.dataType, finite_only, f"{f.name}.")
+    return rows
 
 
-def decode_records(records: DataFrame, keep: tuple[str, ...] = ("topic", "partition", "offset"), keep_corrupt: bool = False) -> DataFrame:
-    """Like ``decode_events`` but keeps the named record columns, prefixed ``record_``."""
-    parsed = records.select(
-        *[F.col(k).alias(f"record_{k}") for k in keep],
-        parse_value("value", keep_corrupt).alias("e"),
-    )
-    flat = with_event_time(parsed.select(*[F.col(f"e.{f}").alias(f) for f in EVENT_FIELDS], "e", *[f"record_{k}" for k in keep]))
-    extra = [F.col(f"e.{CORRUPT_COLUMN}").alias(CORRUPT_COLUMN)] if keep_corrupt else []
-    return flat.select(*EVENT_FIELDS, "event_timestamp", "event_date", *extra, *[f"record_{k}" for k in keep])
+def _fitting(event: Column, schema: T.StructType, prefix: str = "") -> list[Column]:
+    """The typed fields without those named in ``misfits``."""
+    fields = []
+    for f in schema.fields:
+        v = event[f.name]
+        if isinstance(f.dataType, T.StructType):
+            v = F.when(v.isNotNull(), F.struct(*_fitting(v, f.dataType, f"{f.name}.")))
+        fields.append(F.when(~F.array_contains("misfits", prefix + f.name), v).alias(f.name))
+    return fields
+
+
+def with_fields(records: DataFrame, keep: Sequence[str] = (), fields: Sequence[str] = EVENT_FIELDS, finite_only: bool = False) -> DataFrame:
+    """Each record's ``value``, the columns in ``keep`` prefixed ``record_``, and the value's typed event ``fields``.
+
+    Text takes strings and numbers, ``quantity`` whole numbers written without
+    fraction or exponent, doubles any number, NaN included. Keys are taken by
+    their exact name. ``is_object`` tells whether the value is exactly one
+    well-formed JSON object, and ``misfits`` names the fields in it whose value
+    does not fit, in schema order, with ``location.city`` for one inside. JSON
+    null always fits; with ``finite_only``, NaN and infinity do not.
+
+    Each value is parsed once. Only where a field is missing or may have been
+    written in another type is it parsed again, with every field as a VARIANT
+    that keeps how it was written. Both parses stand behind an ``explode``:
+    filters on decoded columns would otherwise be pushed below them, and each
+    would parse the value again.
+    """
+    schema = T.StructType([EVENT_SCHEMA[f] for f in fields])
+    variants = T.StructType([T.StructField(f, T.VariantType()) for f in fields])
+    event = F.col("_event")
 
+    def misfits(written: Column) -> Column:
+        wrong = lambda f: (f["kind"] != "VOID") & (f["lost"] | ~F.array_contains(f["fits"], f["kind"]))
+        return F.transform(F.filter(F.array(*_judged(written, event, schema, finite_only)), wrong), lambda f: f["name"])
 
-def raw_fields(value: Column | str = "value") -> Column:
-    """The value parsed with every field as text, plus the probe column set for non-objects."""
-    return F.from_json(object_text(value), _RAW_SCHEMA, {"columnNameOfCorruptRecord": _PROBE})
+    again = F.when(event.isNotNull() & _in_doubt(event, schema), F.transform(_only_object(variants), misfits)).otherwise(F.array(F.array().cast("array<string>")))
+    kept = [f"record_{k}" for k in keep]
+    parsed = records.select("value", *[F.col(k).alias(f"record_{k}") for k in keep], F.explode(_only_object(schema)).alias("_event"))
+    return parsed.withColumn("misfits", F.explode(again)).select("value", *kept, *_fitting(event, schema), event.isNotNull().alias("is_object"), "misfits")
 
 
-def typed_fields(value: Column | str = "value") -> Column:
-    """The value parsed against the event schema, kept whole.
+def decode_events(records: DataFrame, keep_corrupt: bool = False, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
+    """Topic records to typed events with event time, one row per record.
 
-    The explicit parse mode stops Catalyst from splitting the parse into one
-    narrowed parse per field referenced, which would read each value once
-    per field.
+    Key, partition, offset and broker time are dropped; use
+    ``decode_records`` to keep them.
     """
-    return F.from_json(fitting_text(value), EVENT_SCHEMA, {"mode": "PERMISSIVE"})
+    return decode_records(records, keep=(), keep_corrupt=keep_corrupt, fields=fields)
 
 
-def bad_fields(raw: Column, typed: Column) -> Column:
-    """Names of the fields whose JSON value does not fit the event schema.
+def decode_records(
+    records: DataFrame,
+    keep: Sequence[str] = ("topic", "partition", "offset"),
+    keep_corrupt: bool = False,
+    fields: Sequence[str] = EVENT_FIELDS,
+) -> DataFrame:
+    """Like ``decode_events`` but keeps the named record columns, prefixed ``record_``.
 
-    ``raw`` comes from ``raw_fields`` and ``typed`` from ``typed_fields``,
-    each parsed once. In schema order; ``location`` when it is not an
-    object; NaN or infinite prices, totals and discounts count as bad. A
-    field is judged only when present with a non-null value. Meant for
-    values that are well-formed JSON objects.
+    A field whose JSON value does not fit its type is null and the others
+    survive; a null, empty, malformed or non-object value gives only nulls.
+    ``keep_corrupt`` adds ``corrupt_record``: the text of a value that did not
+    decode cleanly. ``fields`` limits the parse to what a query needs; it has
+    to name ``timestamp``, and all fields for ``keep_corrupt``.
     """
-    checks = []
-    for f in EVENT_SCHEMA.fields:
-        name = f.name
-        bad = raw[name].isNotNull() & typed[name].isNull()
-        if isinstance(f.dataType, T.DoubleType):
-            v = typed[name]
-            bad = bad | F.isnan(v) | v.isin(float("inf"), float("-inf"))
-        checks.append(F.when(bad, F.lit(name)))
-        if isinstance(f.dataType, T.StructType):
-            for inner in f.dataType.names:
-                given = F.get_json_object(raw[name], f"$.{inner}").isNotNull()
-                checks.append(F.when(typed[name].isNotNull() & typed[name][inner].isNull() & given, F.lit(f"{name}.{inner}")))
-    return F.array_compact(F.array(*checks))
-
-
-def is_object(raw: Column) -> Column:
-    """True when ``raw`` (from ``raw_fields``) came from a well-formed JSON object."""
-    return raw.isNotNull() & raw[_PROBE].isNull()
-
-
-def is_object_text(value: Column | str = "value") -> Column:
-    """True when the value is a well-formed JSON object."""
-    text = object_text(value)
-    probe = F.from_json(text, _PROBE_SCHEMA, {"columnNameOfCorruptRecord": _PROBE})
-    return text.isNotNull() & probe.isNotNull() & probe[_PROBE].isNull()
+    decoded = with_event_time(with_fields(records, keep, fields))
+    extra = []
+    if keep_corrupt:
+        text = F.nullif(value_text(), F.lit(""))
+        extra = [F.when(~F.col("is_object") | (F.size("misfits") > 0), text).alias(CORRUPT_COLUMN)]
+    return decoded.select(*fields, "event_timestamp", "event_date", *extra, *[f"record_{k}" for k in keep])
 
 
 def encode_events(events: DataFrame) -> DataFrame:
@@ -167,17 +174,3 @@ def encode_events(events: DataFrame) -> DataFrame:
     body = F.when(non_finite, F.regexp_replace(body, _QUOTED_NON_FINITE, '"$1":$2')).otherwise(body)
     key = F.nullif(F.col("customer_id"), F.lit(""))
     return events.select(key.cast("binary").alias("key"), body.cast("binary").alias("value"))
-
-
-def keep_flagged(df: DataFrame, flag: str) -> DataFrame:
-    """Rows of ``df`` whose ``flag`` column is not null, without a filter Catalyst could push down.
-
-    ``flag`` is computed from a parsed value. A filter on it would be pushed
-    below the projection that parses, and Catalyst would inline the parse
-    into the filter once for every field the flag reads. Exploding a
-    zero-or-one element array drops the same rows while the parse runs once
-    per row in its own projection.
-    """
-    others = [c for c in df.columns if c != flag]
-    one_or_none = F.when(F.col(flag).isNotNull(), F.array(F.col(flag))).otherwise(F.array())
-    return df.select(*others, F.explode(one_or_none).alias(flag)).select(*df.columns)

@@ -166,3 +166,23 @@ def test_values_that_do_not_fit_are_null_and_reported(spark):
     assert decoded[-1]["corrupt_record"] is None
     assert {r.offset: r.bad_fields for r in check_types(records).collect()} == dict(enumerate(cases.values()))
     assert {r.offset: r.reason for r in undecodable_records(records).collect()} == dict.fromkeys(range(len(cases)), "bad_type") | {len(cases): "malformed"}
+
+
+def test_only_a_single_object_with_its_own_fields_counts(spark):
+    """Made-up values: text around or after an object, single quotes, and misfits under keys that are no event fields."""
+    malformed = [
+        '{"event_id":"a"}{"event_id":"b"}',
+        '{"event_id":"a"} }',
+        "{'event_id':'a'}",
+        '{"event_id":"a"},{"event_id":"b"}',
+        '{"event_id":"a"}],"x":[{}',
+        '{"event_id":"a"},"x":{"b":1}',
+    ]
+    clean = ['{"event_id":"a","country":true}', '{"event_id":"a","extra":{"city":true,"quantity":"2"}}', ' {"event_id":"a"} ', '{"event_id":"true","product_name":"{}"}']
+    rows = [("t", 0, i, b"", v.encode()) for i, v in enumerate(malformed + clean)]
+    records = spark.createDataFrame(rows, "topic string, partition int, offset long, key binary, value binary")
+    found = decode_records(records, keep=("offset",), keep_corrupt=True).orderBy("record_offset").collect()
+    assert [r.event_id for r in found] == [None] * len(malformed) + ["a", "a", "a", "true"]
+    assert [r.corrupt_record for r in found] == malformed + [None] * len(clean)
+    assert {r.offset: r.reason for r in undecodable_records(records).collect()} == dict.fromkeys(range(len(malformed)), "malformed")
+    assert check_types(records).count() == 0
