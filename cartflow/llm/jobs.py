@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartflow.llm import bpe, decontaminate, html, jaccard, language, neighbours, repeats, secrets, suffixes
+from cartflow.llm import bpe, decontaminate, html, jaccard, language, minhash, neighbours, repeats, secrets, suffixes
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -75,3 +75,9 @@ def group_similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def search_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     return neighbours.nearest_neighbours(_table(spark, base_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def keep_first_of_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of near copies of every document, and whether it is the one to keep."""
+    found = minhash.near_copies(_table(spark, base_dir, "documents"))
+    return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))

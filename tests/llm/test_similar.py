@@ -3,15 +3,18 @@
 import random
 import re
 
+import pytest
+
+from cartflow.llm import minhash
 from cartflow.llm.components import components
 from cartflow.llm.jaccard import similar_documents
 
 
-def groups(rows):
+def groups(rows, width=5, least=75):
     sets = {}
     for d, text in rows:
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-        sets[d] = {tuple(words[i : i + 5]) for i in range(len(words) - 4)} or ({tuple(words)} if words else set())
+        sets[d] = {tuple(words[i : i + width]) for i in range(len(words) - width + 1)} or ({tuple(words)} if words else set())
     parent = {d: d for d in sets}
 
     def root(d):
@@ -22,14 +25,14 @@ def groups(rows):
     for a in sorted(sets):
         for b in sets:
             common = len(sets[a] & sets[b])
-            if a < b and common and 100 * common >= 75 * len(sets[a] | sets[b]):
+            if a < b and common and 100 * common >= least * len(sets[a] | sets[b]):
                 x, y = sorted((root(a), root(b)))
                 parent[y] = x
     return {d: (len(sets[d]), root(d)) for d in sets}
 
 
-def test_groups_equal_those_of_all_pairs(spark, many_chunks):
-    r = random.Random(5)
+def variants(r):
+    """Documents drawn from a few texts, with words changed and ends cut off."""
     some = lambda n: [r.choice(["a", "B", "cc", "dd", "e", "É", "Gg", "h", "ij", "k", "l", "m"]) for _ in range(n)]
     bases, rows = [some(r.choice([3, 8, 20, 60, 150])) for _ in range(25)], []
     for d in range(400):
@@ -38,12 +41,33 @@ def test_groups_equal_those_of_all_pairs(spark, many_chunks):
             if words:
                 words[r.randrange(len(words))] = r.choice(["zz", "y", "x"])
         rows.append((d * 2 + 1, " ".join(words[: int(len(words) * r.choice([1, 1, 0.9, 0.7]))]) if d % 60 else None))
+    return rows
+
+
+def test_groups_equal_those_of_all_pairs(spark, many_chunks):
+    rows = variants(random.Random(5))
     expected = groups(rows)
     assert 50 < len({c for _, c in expected.values()}) < 350
     found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {x.doc_id: (x.n_shingles, x.component_id) for x in found} == expected
 
 
+@pytest.mark.parametrize("long", [5, 1000])
+def test_minhash_groups_equal_those_of_all_pairs(spark, monkeypatch, long):
+    monkeypatch.setattr(minhash, "LONG", long)
+    rows = variants(random.Random(6))
+    expected = groups(rows, 2, 80)
+    assert 50 < len({c for _, c in expected.values()}) < 350
+    found = minhash.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {x.doc_id: (x.n_shingles, x.component_id) for x in found} == expected
+
+
+def test_minhash_of_odd_rows(odd_documents):
+    found = sorted(minhash.near_copies(odd_documents).collect(), key=lambda r: (r.doc_id is None, r.doc_id or 0))
+    assert [(r.doc_id, r.n_shingles, r.component_id) for r in found] == [(1, 9, 1), (1, 9, 1), (2, 0, 2), (3, 0, 3), (4, 1, 4), (5, 3, 5), (None, 9, None)]
+    assert minhash.near_copies(odd_documents.where("false")).count() == 0
+
+
 def test_odd_rows(odd_documents):
     found = sorted(similar_documents(odd_documents).collect(), key=lambda r: (r.doc_id is None, r.doc_id or 0))
     assert [(r.doc_id, r.n_shingles, r.component_id) for r in found] == [(1, 9, 1), (1, 9, 1), (2, 0, 2), (3, 0, 3), (4, 1, 4), (5, 1, 5), (None, 9, None)]
