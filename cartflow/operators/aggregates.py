@@ -264,3 +264,18 @@ def hourly_sales(events: DataFrame) -> DataFrame:
     ev = ensure_event_time(events).where(F.col("event_timestamp").isNotNull())
     ev = ev.withColumn("event_hour", F.hour(utc_wall_clock("event_timestamp")))
     return dimension_breakdown(ev, ("event_hour",), "hour_total")
+
+
+def sales_subtotals(events: DataFrame) -> DataFrame:
+    """Total and purchase count by event date, category and order source, with all subtotals and the grand total.
+
+    ``level`` names the columns that a row is grouped by, ``all`` for the grand
+    total; it tells a null group from a subtotal. Events are reduced to one row
+    for each combination first, so that only those are copied for each level.
+    """
+    dims = ("event_date", "product_category", "order_source")
+    cells = ensure_event_time(events).groupBy(*dims).agg(F.sum(amount()).alias("total"), F.count("event_id").alias("transaction_count"))
+    named = F.array_compact(F.array(*[F.when(F.grouping(d) == 0, F.lit(d)) for d in dims]))
+    summed = cells.cube(*dims).agg(F.sum("total").alias("total"), F.sum("transaction_count").alias("transaction_count"), named.alias("dims"))
+    level = F.when(F.size("dims") == 0, "all").otherwise(F.array_join("dims", ","))
+    return summed.select(level.alias("level"), *dims, money_double("total").alias("total"), "transaction_count")

@@ -78,3 +78,16 @@ def greatest_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
     before = keyed.groupBy("_bucket").agg(F.max(value_col).alias("_most")).select("_bucket", F.max("_most").over(earlier).alias("_before"))
     within = keyed.withColumn("_within", F.max(value_col).over(in_bucket))
     return within.join(before, "_bucket").withColumn(out_col, F.greatest("_within", "_before")).drop("_bucket", "_within", "_before")
+
+
+def with_previous(df: DataFrame, order_col: str, value: Column, out_col: str, bucket: Column) -> DataFrame:
+    """Adds ``out_col``: ``value``, which must not be null, of the row with the next smaller ``order_col``; null for the first.
+
+    As in ``running_sum``, ``df`` has one row per ``order_col`` and is cut into
+    buckets. The first row of a bucket gets the last value of the bucket before.
+    """
+    keyed = checkpointed(df.where(F.col(order_col).isNotNull()).withColumns({"_bucket": bucket, "_value": value}))
+    within = keyed.withColumn("_within", F.lag("_value").over(Window.partitionBy("_bucket").orderBy(order_col)))
+    last = keyed.groupBy("_bucket").agg(F.max_by("_value", order_col).alias("_last"))
+    before = last.select("_bucket", F.lag("_last").over(Window.orderBy("_bucket")).alias("_before"))
+    return within.join(before, "_bucket").withColumn(out_col, F.coalesce("_within", "_before")).drop("_bucket", "_value", "_within", "_before")

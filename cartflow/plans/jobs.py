@@ -19,6 +19,7 @@ from cartflow.plans.workspace import run_dir
 from cartflow.sources.codec import DAILY_FIELDS, decode_events, encode_events
 from cartflow.sources.generate import generate_purchase_stream, generate_purchases
 from cartflow.sources.tables import PURCHASE_EVENTS, PURCHASE_RECORDS, price_bands, prior_ledger, purchase_events, purchase_records
+from cartflow.sources.versions import read_current
 from cartflow.streaming import jobs
 from cartflow.streaming.sinks import write_records
 from cartflow.streaming.sources import read_landed_events, read_record_files, stored_table
@@ -47,7 +48,7 @@ def land_purchase_events(spark: SparkSession, base_dir: str) -> DataFrame:
     query = jobs.start_landing(records, f"{root}/parts", f"{root}/quarantine", f"{root}/checkpoint", trigger=jobs.AVAILABLE_NOW)
     jobs.run_to_end(query)
     stores.publish_landed(spark, f"{root}/parts", f"{root}/landed")
-    return stores.public_layout(spark.read.parquet(f"{root}/landed"))
+    return stores.public_layout(read_current(spark, f"{root}/landed"))
 
 
 def reprocess_dates(spark: SparkSession, base_dir: str, from_date: str = REPROCESS_FROM, to_date: str = REPROCESS_TO) -> DataFrame:
@@ -150,3 +151,15 @@ def late_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
 def validate_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every landed event with the rules it breaks; valid and invalid rows are written to folders of their own."""
     return stores.write_by_outcome(validate(purchase_events(spark, base_dir)), f"{run_dir(spark, 'validate_events')}/events", F.size("violations") == 0)
+
+
+def quarantine_undecodable_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sets the topic's records aside that do not decode to a usable event, in a folder of their own with the reason."""
+    return stores.quarantine(purchase_records(spark, base_dir), f"{run_dir(spark, 'quarantine')}/records")
+
+
+def repair_quarantined_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantines the topic's unusable records, then gives back those that only hold numbers in the wrong form."""
+    store = f"{run_dir(spark, 'repair')}/records"
+    stores.quarantine(purchase_records(spark, base_dir), store)
+    return stores.repair_quarantine(spark, store)

@@ -17,6 +17,7 @@ from cartflow.plans.workspace import run_dir
 from cartflow.schema import LANDED_SCHEMA, extend
 from cartflow.sources.codec import DAILY_FIELDS, decode_events
 from cartflow.sources.tables import PURCHASE_EVENTS, PURCHASE_RECORDS
+from cartflow.sources.versions import read_current
 from cartflow.streaming import jobs
 from cartflow.streaming.sources import read_landed_events, read_record_files, stored_table
 
@@ -72,14 +73,14 @@ def window_totals_stream_complete(spark: SparkSession, base_dir: str) -> DataFra
     """One-minute window totals kept in complete mode; late rows still count."""
     out, chk = stream_folders(spark, "window_totals_stream_complete")
     jobs.run_to_end(jobs.start_window_totals_complete(_landed(spark, base_dir), out, chk))
-    return spark.read.parquet(f"{out}/current")
+    return read_current(spark, f"{out}/current")
 
 
 def top_categories_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The category ranking by total, rewritten in full each micro-batch."""
     out, chk = stream_folders(spark, "top_categories_stream")
     jobs.run_to_end(jobs.start_top_categories(_landed(spark, base_dir), out, chk, k=20))
-    return spark.read.parquet(f"{out}/current")
+    return read_current(spark, f"{out}/current")
 
 
 def category_breakdown_stream(spark: SparkSession, base_dir: str) -> DataFrame:

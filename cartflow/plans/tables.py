@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartflow.operators import aggregates as agg
-from cartflow.operators import customers
-from cartflow.operators import quality, ranking, report
+from cartflow.operators import customers, insights, quality, ranking, report
 from cartflow.operators.enrich import with_event_time as _with_event_time
 from cartflow.operators.enrich import with_processing_time as _with_processing_time
 from cartflow.operators.enrich import with_total_amount as _with_total_amount
@@ -159,11 +158,6 @@ def preview_details(spark: SparkSession, base_dir: str) -> DataFrame:
     return report.preview_details(_events(spark, base_dir), PREVIEW_ROWS)
 
 
-def validate_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every event with the names of the data-quality rules it breaks."""
-    return quality.validate(_events(spark, base_dir))
-
-
 def violation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows breaking each rule, and rows breaking none."""
     return quality.violation_summary(quality.validate(_events(spark, base_dir)))
@@ -247,3 +241,13 @@ def customer_retention(spark: SparkSession, base_dir: str) -> DataFrame:
 def daily_total_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
     """How each day's total grew as late purchases arrived."""
     return customers.daily_total_revisions(_events(spark, base_dir))
+
+
+def batch_insights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each micro-batch compares with the one before: volume, leading category, and categories never seen before."""
+    return insights.batch_insights(_events(spark, base_dir))
+
+
+def sales_subtotals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales by date, category and order source with every subtotal and the grand total."""
+    return agg.sales_subtotals(_events(spark, base_dir))

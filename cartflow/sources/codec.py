@@ -19,6 +19,8 @@ from cartflow.operators.enrich import with_event_time
 from cartflow.schema import EVENT_FIELDS, EVENT_SCHEMA, extend
 
 CORRUPT_COLUMN = "corrupt_record"
+#: The columns of a record that are set aside with it.
+QUARANTINED = ("topic", "partition", "offset", "key", "value")
 #: The fields that daily figures are made of.
 DAILY_FIELDS = ("event_id", "timestamp", "total_amount")
 
@@ -60,6 +62,15 @@ def _leaves(event: Column, schema: T.StructType, kind: type) -> list[Column]:
     return own + [leaf for f in schema.fields if isinstance(f.dataType, T.StructType) for leaf in _leaves(event[f.name], f.dataType, kind)]
 
 
+def _variants(fields: Sequence[str]) -> T.StructType:
+    return T.StructType([T.StructField(f, T.VariantType()) for f in fields])
+
+
+def with_written(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Adds ``written``: the ``fields`` of each value's JSON object as VARIANTs that keep how they were written, or null."""
+    return records.select("*", F.explode(_only_object(_variants(fields))).alias("written"))
+
+
 def _in_doubt(event: Column, schema: T.StructType) -> Column:
     """Whether a typed field may hide a value that does not fit: it is null, or Spark took what was written in another type.
 
@@ -112,14 +123,13 @@ def with_fields(records: DataFrame, keep: Sequence[str] = (), fields: Sequence[s
     would parse the value again.
     """
     schema = T.StructType([EVENT_SCHEMA[f] for f in fields])
-    variants = T.StructType([T.StructField(f, T.VariantType()) for f in fields])
     event = F.col("_event")
 
     def misfits(written: Column) -> Column:
         wrong = lambda f: (f["kind"] != "VOID") & (f["lost"] | ~F.array_contains(f["fits"], f["kind"]))
         return F.transform(F.filter(F.array(*_judged(written, event, schema, finite_only)), wrong), lambda f: f["name"])
 
-    again = F.when(event.isNotNull() & _in_doubt(event, schema), F.transform(_only_object(variants), misfits)).otherwise(F.array(F.array().cast("array<string>")))
+    again = F.when(event.isNotNull() & _in_doubt(event, schema), F.transform(_only_object(_variants(fields)), misfits)).otherwise(F.array(F.array().cast("array<string>")))
     kept = [f"record_{k}" for k in keep]
     parsed = records.select("value", *[F.col(k).alias(f"record_{k}") for k in keep], F.explode(_only_object(schema)).alias("_event"))
     return parsed.withColumn("misfits", F.explode(again)).select("value", *kept, *_fitting(event, schema), event.isNotNull().alias("is_object"), "misfits")
@@ -156,6 +166,21 @@ def decode_records(
     return decoded.select(*fields, "event_timestamp", "event_date", *extra, *[f"record_{k}" for k in keep])
 
 
+def undecodable_records(records: DataFrame) -> DataFrame:
+    """Records whose value is not a usable event, with the first reason that applies.
+
+    ``empty`` (null or no bytes), ``malformed`` (not a well-formed JSON
+    object), or ``bad_type`` (a field holds a value of the wrong type).
+    """
+    found = with_fields(records, keep=QUARANTINED)
+    reason = (
+        F.when(F.col("value").isNull() | (F.length("value") == 0), F.lit("empty"))
+        .when(~F.col("is_object"), F.lit("malformed"))
+        .when(F.size("misfits") > 0, F.lit("bad_type"))
+    )
+    return found.select(*[F.col(f"record_{c}").alias(c) for c in QUARANTINED], reason.alias("reason")).where("reason is not null")
+
+
 def encode_events(events: DataFrame) -> DataFrame:
     """Typed events to keyed JSON messages (``key``, ``value`` binary).
 

@@ -21,11 +21,14 @@ from cartflow.functions.money import MONEY, amount, money_double
 from cartflow.operators.aggregates import category_totals, day_aggregates, day_columns, ensure_event_time, summarise_cells
 from cartflow.schema import BATCH_EPOCH, BATCH_SECONDS, extend
 from cartflow.sources.codec import decode_records
-from cartflow.streaming.sinks import overwrite_partitions, replace_table
+from cartflow.sources.versions import VersionedFolder
+from cartflow.streaming.sinks import overwrite_partitions
 
 AVAILABLE_NOW = {"availableNow": True}
 EVERY_10_SECONDS = {"processingTime": "10 seconds"}
 LATENESS = "10 minutes"
+# Versions of a result rewritten in each micro-batch that stay for readers who have begun with them.
+KEPT_VERSIONS = 10
 WINDOW = "1 minute"
 
 
@@ -128,8 +131,10 @@ def start_window_totals_complete(events: DataFrame, out_dir: str, checkpoint: st
         "window_count",
     )
 
+    current = VersionedFolder(events.sparkSession, f"{out_dir}/current", keep=KEPT_VERSIONS)
+
     def rewrite(batch: DataFrame, micro_batch: int) -> None:
-        replace_table(batch, f"{out_dir}/current")
+        current.publish(batch.write.parquet)
 
     return _start(out.writeStream.outputMode("complete").foreachBatch(rewrite), checkpoint, trigger)
 
@@ -140,6 +145,8 @@ def start_top_categories(events: DataFrame, out_dir: str, checkpoint: str, k: in
         F.sum(amount()).alias("_total"), F.count("event_id").alias("transaction_count")
     )
 
+    current = VersionedFolder(events.sparkSession, f"{out_dir}/current", keep=KEPT_VERSIONS)
+
     def rewrite(batch: DataFrame, micro_batch: int) -> None:
         # ``batch`` holds one row per category; rank it as a small table.
         as_events = batch.select("product_category", money_double("_total").alias("category_total"), "transaction_count")
@@ -149,7 +156,7 @@ def start_top_categories(events: DataFrame, out_dir: str, checkpoint: str, k: in
                 Window.orderBy(F.col("category_total").desc_nulls_last(), F.col("product_category").asc_nulls_last())
             ),
         ).where(F.col("rank") <= k)
-        replace_table(ordered.select("rank", "product_category", "category_total", "transaction_count"), f"{out_dir}/current")
+        current.publish(ordered.select("rank", "product_category", "category_total", "transaction_count").write.parquet)
 
     return _start(totals.writeStream.outputMode("complete").foreachBatch(rewrite), checkpoint, trigger)
 

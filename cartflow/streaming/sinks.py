@@ -32,11 +32,6 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
     )
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Writes ``df`` as the whole content of ``path`` (for results rewritten in full each batch)."""
-    df.write.mode("overwrite").parquet(path)
-
-
 def kafka_sink_options(bootstrap_servers: str, topic: str = TOPIC, acks: str = "all", linger_ms: int = 1000, batch_bytes: int = 16_384, retries: int = 3) -> dict[str, str]:
     """Producer settings for Spark's Kafka sink: keyed messages on the purchase topic."""
     return {

@@ -7,10 +7,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from cartflow.operators.quality import check_types
-from cartflow.plans.topic import undecodable_records
-from cartflow.plans import topic
+from cartflow.plans import jobs, topic
 from cartflow.schema import EVENT_FIELDS, EVENT_SCHEMA, RECORD_SCHEMA
-from cartflow.sources.codec import decode_events, decode_records, encode_events
+from cartflow.sources.codec import decode_events, decode_records, encode_events, undecodable_records
 from cartflow.sources.tables import purchase_records, table_path
 from tests import pyref
 
@@ -44,7 +43,7 @@ def test_decode_matches_python_rules(spark, sf001):
 
 
 def test_quarantine_reasons_match_python_rules(spark, sf001):
-    got = {(r["partition"], r["offset"]): r["reason"] for r in topic.quarantine_undecodable_records(spark, sf001).collect()}
+    got = {(r["partition"], r["offset"]): r["reason"] for r in jobs.quarantine_undecodable_records(spark, sf001).collect()}
     want = {}
     for rec in _records(sf001):
         _, _, _, _, reason = pyref.decode(rec["value"])

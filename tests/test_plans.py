@@ -6,7 +6,7 @@ import os
 import re
 
 from cartflow.plans import stores, tables, topic
-from cartflow.sources.codec import decode_events
+from cartflow.sources.codec import decode_events, undecodable_records
 from cartflow.sources.tables import purchase_records
 
 
@@ -61,5 +61,5 @@ def test_running_totals_use_bucketed_windows(spark, sf001):
 def test_topic_values_are_parsed_once(spark, sf001):
     """One parse for all values and one for the few in doubt, however many columns and filters use the fields."""
     days = stores.figures_of_dates(decode_events(purchase_records(spark, sf001)), "2026-03-10", "2026-03-12")
-    for df in (topic.decode_keep_corrupt(spark, sf001), topic.quarantine_undecodable_records(spark, sf001), decode_events(purchase_records(spark, sf001)).where("event_date = '2026-03-10'"), days):
+    for df in (topic.decode_keep_corrupt(spark, sf001), undecodable_records(purchase_records(spark, sf001)), decode_events(purchase_records(spark, sf001)).where("event_date = '2026-03-10'"), days):
         assert df._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 2

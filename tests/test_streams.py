@@ -9,6 +9,7 @@ from cartflow.operators.aggregates import category_breakdown, daily_figures, dai
 from cartflow.operators.lateness import window_totals_by_lateness, with_lateness_flag
 from cartflow.plans import stores
 from cartflow.streaming import jobs
+from cartflow.sources.versions import read_current
 from cartflow.streaming.sources import read_landed_events, read_record_files, stored_table
 from tests.landing import event, write_batch
 
@@ -46,7 +47,7 @@ def test_complete_mode_keeps_late_rows(spark, scratch_dir):
     _late_data_landing(land)
     out, chk = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "chk")
     jobs.run_to_end(jobs.start_window_totals_complete(_stream(spark, land), out, chk))
-    rows = spark.read.parquet(f"{out}/current").collect()
+    rows = read_current(spark, f"{out}/current").collect()
     assert _minutes(rows) == [("10:00", 3), ("10:25", 1), ("10:30", 1)]
 
 
@@ -133,9 +134,9 @@ def test_replayed_batch_is_counted_once(spark, scratch_dir):
     jobs.run_to_end(jobs.start_batch_report(_stream(spark, land), out, chk, trigger=jobs.AVAILABLE_NOW))
     parts, out = out, os.path.join(scratch_dir, "report")
     stores.publish_batch_report(spark, parts, out, as_of="2026-04-01T00:00:00Z")
-    lines = {r["batch_id"]: (r["running_total"], r["running_total_text"]) for r in spark.read.parquet(f"{out}/total_line").collect()}
+    lines = {r["batch_id"]: (r["running_total"], r["running_total_text"]) for r in read_current(spark, out, "total_line").collect()}
     assert lines == {100: (11.75, "$11.75"), 101: (13.75, "$13.75"), 102: (18.75, "$18.75")}
-    summary = spark.read.parquet(f"{out}/daily_summary").collect()
+    summary = read_current(spark, out, "daily_summary").collect()
     assert sorted((r["batch_id"], str(r["event_date"]), r["daily_total"], r["running_total"]) for r in summary) == [
         (100, "2024-01-01", 10.5, 11.75),
         (100, "2024-01-02", 1.25, 11.75),
