@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from cartflow.operators.lateness import window_totals_by_lateness, with_lateness_flag
 from cartflow.operators.quality import validate
+from cartflow.operators.running import batch_bucket
 from cartflow.plans import stores
+from cartflow.plans.compaction import LandedTable, describe_landed
 from cartflow.plans.tables import REPORT_AS_OF
 from cartflow.plans.workspace import run_dir
 from cartflow.sources.codec import DAILY_FIELDS, decode_events, encode_events
@@ -163,3 +165,12 @@ def repair_quarantined_records(spark: SparkSession, base_dir: str) -> DataFrame:
     store = f"{run_dir(spark, 'repair')}/records"
     stores.quarantine(purchase_records(spark, base_dir), store)
     return stores.repair_quarantine(spark, store)
+
+
+def compact_landed_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lands the stored batches as small files, a day of batches in each, merges them, and describes the merged table."""
+    table, events = LandedTable(spark, f"{run_dir(spark, 'landed')}/table"), purchase_events(spark, base_dir)
+    days = events.agg(F.count_distinct(batch_bucket())).first()[0]
+    table.land(events.repartition(max(1, days), batch_bucket()))
+    table.merge()
+    return describe_landed(table)

@@ -111,3 +111,10 @@ def purchase_consumer_report(spark: SparkSession, base_dir: str) -> DataFrame:
     records = read_record_files(spark, stored_table(base_dir, PURCHASE_RECORDS))
     jobs.run_to_end(jobs.start_consumer_report(records, out, chk, trigger=jobs.AVAILABLE_NOW))
     return jobs.read_consumer_report(spark, out)
+
+
+def customer_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers' visits: purchases less than half an hour apart, with their number and spend."""
+    out, chk = stream_folders(spark, "customer_sessions")
+    jobs.run_to_end(jobs.start_purchases(_landed(spark, base_dir), out, chk, trigger=jobs.AVAILABLE_NOW))
+    return jobs.read_sessions(spark, out)

@@ -19,6 +19,7 @@ from pyspark.sql.utils import AnalysisException
 
 from cartflow.functions.money import MONEY, amount, money_double
 from cartflow.operators.aggregates import category_totals, day_aggregates, day_columns, ensure_event_time, summarise_cells
+from cartflow.operators.sessions import GAP_SECONDS, customer_sessions, purchases
 from cartflow.schema import BATCH_EPOCH, BATCH_SECONDS, extend
 from cartflow.sources.codec import decode_records
 from cartflow.sources.versions import VersionedFolder
@@ -345,3 +346,22 @@ def start_landing(records: DataFrame, parts_dir: str, quarantine_dir: str, check
         land_records(batch, parts_dir, quarantine_dir, tag=micro_batch)
 
     return _start(records.writeStream.foreachBatch(land), checkpoint, trigger)
+
+
+def start_purchases(events: DataFrame, out_dir: str, checkpoint: str, trigger: dict = EVERY_10_SECONDS) -> StreamingQuery:
+    """Files what each micro-batch adds to customers' visits under its id; ``read_sessions`` joins purchases to visits.
+
+    No micro-batch reads what earlier ones wrote, and late purchases extend or
+    join visits whenever they come.
+    """
+
+    def write(batch: DataFrame, micro_batch: int) -> None:
+        overwrite_partitions(purchases(batch).withColumn("micro_batch", F.lit(micro_batch)), f"{out_dir}/purchases", ["micro_batch"])
+
+    return _start(events.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+def read_sessions(spark: SparkSession, out_dir: str, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """All visits so far, each purchase counted once however often it was delivered."""
+    schema = f"customer_id string, at timestamp, amount {MONEY}, purchase string"
+    return customer_sessions(read_or_empty(spark, f"{out_dir}/purchases", schema), gap_seconds)
