@@ -79,3 +79,27 @@ def hourly_sales_in_zone(events: DataFrame, zone: str) -> DataFrame:
         F.when(F.col("amounts") > 0, money_double("total") / F.col("amounts")).alias("avg_transaction_amount"),
         half_up_ratio(F.col("total") * 100, whole, 1).cast("double").alias("share_pct"),
     )
+
+
+def purchase_days(events: DataFrame) -> DataFrame:
+    """The dates on which each customer bought, once each; those without a customer under null, as they tell how far time has come."""
+    dated = ensure_event_time(events).where("event_date is not null")
+    return dated.select(F.nullif("customer_id", F.lit("")).alias("customer_id"), "event_date").distinct()
+
+
+def lapsed_customers(days: DataFrame) -> DataFrame:
+    """Regular customers who stayed away longer than ever before, and when they came back.
+
+    ``days`` comes from ``purchase_days``; repeats and order do not matter. From
+    the third purchase day on, an alert is due one day after the customer's
+    longest gap so far has passed again without a purchase. Time is the latest
+    date of all purchases, so alerts are raised although the customer is silent.
+    A customer has one row for each day at most, however often they buy.
+    """
+    today = days.agg(F.max("event_date")).first()[0]
+    by_day = Window.partitionBy("customer_id").orderBy("event_date")
+    known = days.where("customer_id is not null").distinct()
+    gaps = known.select("*", F.row_number().over(by_day).alias("n"), F.date_diff("event_date", F.lag("event_date").over(by_day)).alias("gap"), F.lead("event_date").over(by_day).alias("returned_date"))
+    longest = gaps.withColumn("longest_gap_days", F.max("gap").over(by_day)).withColumn("alert_date", F.date_add("event_date", F.col("longest_gap_days") + 1))
+    due = (F.col("n") > 2) & (F.col("alert_date") <= F.lit(today)) & (F.col("returned_date").isNull() | (F.col("returned_date") >= F.col("alert_date")))
+    return longest.where(due).select("customer_id", F.col("event_date").alias("last_purchase_date"), "longest_gap_days", "alert_date", "returned_date")

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartflow.operators.audit import audit_landing, trace_records
 from cartflow.operators.lateness import window_totals_by_lateness, with_lateness_flag
 from cartflow.operators.quality import validate
 from cartflow.operators.running import batch_bucket
@@ -43,14 +44,27 @@ def batch_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return stores.publish_batch_report(spark, f"{root}/out", f"{root}/report", as_of=REPORT_AS_OF)
 
 
-def land_purchase_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Lands valid topic events once each, partitioned by event date; quarantines the rest."""
-    root = run_dir(spark, "land_purchase_events")
+def land_topic(spark: SparkSession, base_dir: str, job: str) -> str:
+    """Lands the topic's events under a new folder: ``landed`` and ``quarantine``."""
+    root = run_dir(spark, job)
     records = read_record_files(spark, stored_table(base_dir, PURCHASE_RECORDS))
     query = jobs.start_landing(records, f"{root}/parts", f"{root}/quarantine", f"{root}/checkpoint", trigger=jobs.AVAILABLE_NOW)
     jobs.run_to_end(query)
     stores.publish_landed(spark, f"{root}/parts", f"{root}/landed")
-    return stores.public_layout(read_current(spark, f"{root}/landed"))
+    return root
+
+
+def land_purchase_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lands valid topic events once each, partitioned by event date; quarantines the rest."""
+    return stores.public_layout(read_current(spark, f"{land_topic(spark, base_dir, 'land_purchase_events')}/landed"))
+
+
+def landing_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lands the topic and accounts for each of its messages from what was stored; lost ones are listed in a table of their own."""
+    root = land_topic(spark, base_dir, "landing_audit")
+    traced = trace_records(purchase_records(spark, base_dir), read_current(spark, f"{root}/landed"), spark.read.parquet(f"{root}/quarantine"))
+    traced.write.partitionBy("outcome").parquet(f"{root}/traced")
+    return audit_landing(spark.read.parquet(f"{root}/traced"))
 
 
 def reprocess_dates(spark: SparkSession, base_dir: str, from_date: str = REPROCESS_FROM, to_date: str = REPROCESS_TO) -> DataFrame:

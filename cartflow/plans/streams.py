@@ -118,3 +118,17 @@ def customer_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     out, chk = stream_folders(spark, "customer_sessions")
     jobs.run_to_end(jobs.start_purchases(_landed(spark, base_dir), out, chk, trigger=jobs.AVAILABLE_NOW))
     return jobs.read_sessions(spark, out)
+
+
+def customer_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct customers by day and trailing week, and typical and large amounts, from summaries kept on the stream."""
+    out, chk = stream_folders(spark, "customer_reach")
+    jobs.run_to_end(jobs.start_reach(_landed(spark, base_dir), out, chk, trigger=jobs.AVAILABLE_NOW))
+    return jobs.read_reach(spark, out)
+
+
+def lapsed_customer_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alerts for regular customers who stay away longer than ever before, with the day of their return."""
+    out, chk = stream_folders(spark, "lapsed_customer_alerts")
+    jobs.run_to_end(jobs.start_purchase_days(_landed(spark, base_dir), out, chk, trigger=jobs.AVAILABLE_NOW))
+    return jobs.read_lapsed_customers(spark, out)

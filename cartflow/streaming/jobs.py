@@ -19,6 +19,8 @@ from pyspark.sql.utils import AnalysisException
 
 from cartflow.functions.money import MONEY, amount, money_double
 from cartflow.operators.aggregates import category_totals, day_aggregates, day_columns, ensure_event_time, summarise_cells
+from cartflow.operators.customers import lapsed_customers, purchase_days
+from cartflow.operators.reach import SUMMARY, customer_reach, reach_summaries
 from cartflow.operators.sessions import GAP_SECONDS, customer_sessions, purchases
 from cartflow.schema import BATCH_EPOCH, BATCH_SECONDS, extend
 from cartflow.sources.codec import decode_records
@@ -365,3 +367,31 @@ def read_sessions(spark: SparkSession, out_dir: str, gap_seconds: int = GAP_SECO
     """All visits so far, each purchase counted once however often it was delivered."""
     schema = f"customer_id string, at timestamp, amount {MONEY}, purchase string"
     return customer_sessions(read_or_empty(spark, f"{out_dir}/purchases", schema), gap_seconds)
+
+
+def start_reach(events: DataFrame, out_dir: str, checkpoint: str, trigger: dict = EVERY_10_SECONDS) -> StreamingQuery:
+    """Files a small summary of each landed batch and date under its micro-batch; ``customer_reach`` merges them."""
+
+    def write(batch: DataFrame, micro_batch: int) -> None:
+        overwrite_partitions(reach_summaries(batch).withColumn("micro_batch", F.lit(micro_batch)), f"{out_dir}/summaries", ["micro_batch"])
+
+    return _start(events.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+def read_reach(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Customers and amounts by day, from the stored summaries alone."""
+    return customer_reach(read_or_empty(spark, f"{out_dir}/summaries", SUMMARY))
+
+
+def start_purchase_days(events: DataFrame, out_dir: str, checkpoint: str, trigger: dict = EVERY_10_SECONDS) -> StreamingQuery:
+    """Files the dates on which each micro-batch's customers bought; ``lapsed_customers`` finds who has stopped."""
+
+    def write(batch: DataFrame, micro_batch: int) -> None:
+        overwrite_partitions(purchase_days(batch).withColumn("micro_batch", F.lit(micro_batch)), f"{out_dir}/days", ["micro_batch"])
+
+    return _start(events.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+def read_lapsed_customers(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All alerts up to the latest purchase, whatever order purchases came in."""
+    return lapsed_customers(read_or_empty(spark, f"{out_dir}/days", "customer_id string, event_date date").drop("micro_batch"))

@@ -66,3 +66,21 @@ def test_late_and_repeated_purchases_join_visits(spark, scratch_dir):
     assert run() == [(3, 1100), (1, 400)]
     with pytest.raises(ValueError):
         jobs.read_sessions(spark, out, 90_000)
+
+
+def test_alerts_are_raised_while_a_customer_is_silent(spark, scratch_dir):
+    land, out, chk = (os.path.join(scratch_dir, d) for d in ("land", "out", "chk"))
+    bought = lambda n, day, customer: event(f"{customer}{n}", f"2024-01-{day:02}T10:00:00Z", 1.0, n, customer_id=customer)
+
+    def alerts():
+        jobs.run_to_end(jobs.start_purchase_days(read_landed_events(spark, land, 1), out, chk, trigger=jobs.AVAILABLE_NOW))
+        return sorted((r.customer_id, r.last_purchase_date.day, r.alert_date.day, r.returned_date and r.returned_date.day) for r in jobs.read_lapsed_customers(spark, out).collect())
+
+    write_batch(land, 0, [bought(0, day, "a") for day in (1, 3, 4)] + [bought(1, 6, None)])
+    assert alerts() == []
+    write_batch(land, 1, [bought(2, 7, "b")])  # someone else buys, and time goes on
+    assert alerts() == [("a", 4, 7, None)]
+    write_batch(land, 2, [bought(3, 9, "a")])
+    assert alerts() == [("a", 4, 7, 9)]
+    write_batch(land, 3, [bought(4, 5, "a")])  # came late, and shows that there was no gap
+    assert alerts() == [("a", 5, 8, 9)]
