@@ -2,11 +2,12 @@
 
 A signature holds COORDINATES minima of a document's word pairs, each under a
 hash of its own. Two documents agree in a coordinate with the probability of
-their similarity, so similar ones agree in MATCHES or more; one pair in a
-million at the limit of similarity does not, and then still has its other
-links. Every value of a coordinate has a list of the documents that hold it.
+their similarity, so similar ones agree in MATCHES or more, and in SHARED of
+the first LISTED; about one pair in a million at the limit of similarity does
+not, and then still has its other links. Every value of the first LISTED
+coordinates has a list of the documents that hold it.
 
-Similar documents share two lists even if each skips the MATCHES - 2 longest of
+Similar documents share two lists even if each skips the SHARED - 2 longest of
 its own. So the lists are merged from the rarest values on, and what half of
 all documents share is skipped. Lists that are long all the same, as in large
 groups of copies, are cut up by a second value that both documents have.
@@ -35,10 +36,13 @@ from cartflow.llm.jaccard import shingle_sets
 SHINGLE = 2
 LEAST = 80
 #: Coordinates of a signature, and those in which linked documents agree at least.
-COORDINATES = 32
-MATCHES = 14
+COORDINATES = 128
+MATCHES = 80
+#: Coordinates whose values have lists, and how many of these lists linked documents share at least.
+LISTED = 32
+SHARED = 14
 #: Documents in a list from which on it is cut up, and in a tile.
-LONG = 1000
+LONG = 16_384
 #: Bytes kept of each shingle's hash: among a document's 20,000 shingles, one in a thousand documents has two that look equal.
 KEPT_BYTES = 5
 
@@ -46,11 +50,11 @@ _SEEDS = mix(np.arange(1, 2 * COORDINATES + 1, dtype=np.uint64) * GOLDEN).reshap
 
 
 def signatures(keys: np.ndarray, cut: np.ndarray) -> np.ndarray:
-    """The signature of each non-empty set between two ends in ``cut``: the coordinate's number in the upper half, its minimum in the lower."""
+    """The minima of each non-empty set between two ends in ``cut``, 32 bits of them."""
     starts = cut[:-1][np.diff(cut) > 0]
-    found = np.empty((len(starts), COORDINATES), np.int64)
+    found = np.empty((len(starts), COORDINATES), np.uint32)
     for i, (seed, factor) in enumerate(_SEEDS.T):
-        found[:, i] = i << 32 | (np.minimum.reduceat((keys ^ seed) * (factor | np.uint64(1)), starts) >> np.uint64(32)).astype(np.int64)
+        found[:, i] = np.minimum.reduceat((keys ^ seed) * (factor | np.uint64(1)), starts) >> np.uint64(32)
     return found
 
 
@@ -65,18 +69,20 @@ def _unpacked(kept: bytes) -> np.ndarray:
 
 
 def _describe(width: int):
-    kinds = (("id", pa.int64()), ("n_shingles", pa.int64()), ("content", pa.binary()), ("signature", pa.list_(pa.int64())), ("shingles", pa.binary()))
+    kinds = (("id", pa.int64()), ("n_shingles", pa.int64()), ("content", pa.binary()), ("listed", pa.list_(pa.int64())), ("signature", pa.binary()), ("shingles", pa.binary()))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches, "text"):
             keys, cut = shingle_sets([t or "" for t in texts], width)
             full = np.diff(cut) > 0
-            content, signature, shingles = [None] * len(texts), [None] * len(texts), [None] * len(texts)
+            content, listed, signature, shingles = ([None] * len(texts) for _ in range(4))
             if full.any():
                 sums = np.stack([span_hashes(keys, cut[:-1], cut[1:]), span_hashes(mix(keys + GOLDEN), cut[:-1], cut[1:])], axis=1)
                 for row, own in zip(np.flatnonzero(full), signatures(keys, cut), strict=True):
-                    content[row], signature[row], shingles[row] = sums[row].tobytes(), own, _packed(keys[cut[row] : cut[row + 1]])
-            columns = [part.column("id"), pa.array(np.diff(cut)), content, signature, shingles]
+                    content[row], shingles[row] = sums[row].tobytes(), _packed(keys[cut[row] : cut[row + 1]])
+                    # A list is known by the coordinate and its value; to count matches, a byte of each value is enough.
+                    listed[row], signature[row] = np.arange(LISTED) << 32 | own[:LISTED], own.astype(np.uint8).tobytes()
+            columns = [part.column("id"), pa.array(np.diff(cut)), content, listed, signature, shingles]
             yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, kind) for c, (_, kind) in zip(columns, kinds, strict=True)], [name for name, _ in kinds])
 
     return describe
@@ -101,7 +107,7 @@ def _count_matches(lists: pa.Table, least: int) -> pa.Table:
     """Pairs of one list and of different components that agree in MATCHES coordinates and are of similar size."""
     lists = lists.sort_by([("key", "ascending"), ("low", "ascending"), ("high", "ascending")])
     key, low, high, block, ids, size, component = (lists.column(c).to_numpy() for c in ("key", "low", "high", "block", "id", "n_shingles", "component"))
-    signature = lists.column("signature").combine_chunks().flatten().to_numpy().astype(np.uint32).reshape(-1, COORDINATES)
+    signature = np.frombuffer(b"".join(lists.column("signature").to_pylist()), np.uint8).reshape(-1, COORDINATES)
     start = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])])
     found = [np.zeros((2, 0), np.int64)]
     for a, b in zip(start, np.r_[start[1:], len(key)], strict=True):
@@ -124,19 +130,19 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     each other. Other columns are not read.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    described = texts.mapInArrow(_describe(width), "id bigint, n_shingles bigint, content binary, signature array<bigint>, shingles binary").checkpoint()
-    copies = described.where("content is not null and id is not null").groupBy("content").agg(F.min("id").alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")).checkpoint()
+    described = texts.mapInArrow(_describe(width), "id bigint, n_shingles bigint, content binary, listed array<bigint>, signature binary, shingles binary").checkpoint()
+    copies = described.where("content is not null and id is not null").groupBy("content").agg(F.min("id").alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("listed").alias("listed"), F.first("signature").alias("signature")).checkpoint()
     sets = copies.select(F.col("first").alias("id"), "n_shingles", "signature")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         side = lambda name: described.where("id is not null").select(F.col("id").alias(name), F.col("shingles").alias(f"{name}_shingles"))
         return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_confirm(least), "a bigint, b bigint").distinct()
 
-    values = sets.select("id", F.explode("signature").alias("value"))
+    values = copies.select(F.col("first").alias("id"), F.explode("listed").alias("value"))
     long = values.groupBy("value").agg(F.count("*").alias("n")).where(F.col("n") > 1)
     often = values.join(long, "value").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("n", "value"))).alias("met"))
     # Values that no other document has count as rarest, and need no list.
-    rarest = F.slice("met", F.lit(1), F.greatest(F.lit(0), F.size("met") - (MATCHES - 2)))
+    rarest = F.slice("met", F.lit(1), F.greatest(F.lit(0), F.size("met") - (SHARED - 2)))
     lists = often.select("id", F.explode(rarest).alias("own"), rarest.alias("all")).checkpoint()
 
     heads = lists.groupBy("own.value").agg(F.min("id").alias("a")).join(lists.select("own.value", "id"), "value").where("a < id")
