@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from cartflow.llm.batches import text_slices
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""", re.DOTALL)
+#: What can still follow the last ``>`` of a page: no tag ends there, however many begin. Its groups are those of TOKEN and stay empty.
+REST = re.compile(r"<!--.*|<[!?][^>]*|(?!)()()()()()()", re.DOTALL)
 ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -157,8 +159,9 @@ def blocks_of(html: str) -> list[tuple[tuple[str, ...], str, int]]:
         text.clear()
         linked, declared, plain = 0, False, False
 
+    last = html.rfind(">")
     while at < len(html):
-        found = TOKEN.search(html, at)
+        found = (TOKEN if at <= last else REST).search(html, at)
         piece = html[at : found.start() if found else len(html)]
         text.append(piece)
         linked += len(piece) if links else 0

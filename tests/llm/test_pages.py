@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import time
 
 import pytest
 
@@ -44,6 +45,12 @@ def test_parts_of_an_article_named_like_its_surroundings():
     assert found == TOLD + "\n\nSearch\n\nWe looked, in vain, for more.\n\nRelated work\n\nOthers wrote stories, too, and some were good."
 
 
+def test_a_megabyte_of_unclosed_tags_takes_no_longer_than_text():
+    started = time.perf_counter()
+    html.main_text("<p>Some words stand before the damage.</p>" + "<a " * 350_000 + "<!-- x")
+    assert time.perf_counter() - started < 5
+
+
 def test_words_within_a_line():
     line = '<p>We found <a href="/hidden-gems">many gems</a>, <b aria-hidden="false">all</b> under <span class="menu">File</span>, at once.</p><p><a class="share" href="/">Tell others</a> </p>'
     assert html.main_text(f"<article>{line}</article>") == "We found many gems, all under File, at once."
