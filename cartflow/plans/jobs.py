@@ -15,7 +15,7 @@ from cartflow.operators.audit import audit_landing, trace_records
 from cartflow.operators.lateness import window_totals_by_lateness, with_lateness_flag
 from cartflow.operators.quality import validate
 from cartflow.operators.running import batch_bucket
-from cartflow.plans import stores
+from cartflow.plans import erasure, stores
 from cartflow.plans.compaction import LandedTable, describe_landed
 from cartflow.plans.tables import REPORT_AS_OF
 from cartflow.plans.workspace import run_dir
@@ -30,6 +30,8 @@ from cartflow.streaming.sources import read_landed_events, read_record_files, st
 # Dates recomputed by the reprocessing job when no range is given.
 REPROCESS_FROM = "2026-03-10"
 REPROCESS_TO = "2026-03-12"
+# Customers erased when none are named.
+ERASED_CUSTOMERS = ("customer_4242",)
 GENERATOR_SEED = 42
 GENERATOR_START = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 PRODUCER_RATE = 1.0
@@ -48,7 +50,7 @@ def land_topic(spark: SparkSession, base_dir: str, job: str) -> str:
     """Lands the topic's events under a new folder: ``landed`` and ``quarantine``."""
     root = run_dir(spark, job)
     records = read_record_files(spark, stored_table(base_dir, PURCHASE_RECORDS))
-    query = jobs.start_landing(records, f"{root}/parts", f"{root}/quarantine", f"{root}/checkpoint", trigger=jobs.AVAILABLE_NOW)
+    query = jobs.start_landing(records, f"{root}/parts", f"{root}/quarantine", f"{root}/checkpoint", trigger=jobs.AVAILABLE_NOW, erased_dir=f"{root}/erased")
     jobs.run_to_end(query)
     stores.publish_landed(spark, f"{root}/parts", f"{root}/landed")
     return root
@@ -59,6 +61,14 @@ def land_purchase_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return stores.public_layout(read_current(spark, f"{land_topic(spark, base_dir, 'land_purchase_events')}/landed"))
 
 
+def erase_customers(spark: SparkSession, base_dir: str, customers: tuple[str, ...] = ERASED_CUSTOMERS) -> DataFrame:
+    """Lands the topic, then erases customers from all that was stored; returns the landed table without them."""
+    root = land_topic(spark, base_dir, "erase_customers")
+    erasure.erase_customers(spark, customers, f"{root}/parts", f"{root}/quarantine", f"{root}/erased")
+    stores.publish_landed(spark, f"{root}/parts", f"{root}/landed")
+    return stores.public_layout(read_current(spark, f"{root}/landed"))
+
+
 def landing_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lands the topic and accounts for each of its messages from what was stored; lost ones are listed in a table of their own."""
     root = land_topic(spark, base_dir, "landing_audit")

@@ -335,17 +335,18 @@ def start_ledger(events: DataFrame, ledger_dir: str, checkpoint: str, trigger: d
     return _start(events.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
-def start_landing(records: DataFrame, parts_dir: str, quarantine_dir: str, checkpoint: str, trigger: dict = EVERY_10_SECONDS) -> StreamingQuery:
+def start_landing(records: DataFrame, parts_dir: str, quarantine_dir: str, checkpoint: str, trigger: dict = EVERY_10_SECONDS, erased_dir: str | None = None) -> StreamingQuery:
     """Lands each micro-batch of topic records: valid events once per id by date, failing records quarantined.
 
     Landed copies and quarantined records are filed under the micro-batch id,
     so a replay replaces them; an id seen in several micro-batches keeps its
-    earliest copy when the table is read or published.
+    earliest copy when the table is read or published. Customers listed in
+    ``erased_dir`` by then are left out.
     """
     from cartflow.plans.stores import land_records
 
     def land(batch: DataFrame, micro_batch: int) -> None:
-        land_records(batch, parts_dir, quarantine_dir, tag=micro_batch)
+        land_records(batch, parts_dir, quarantine_dir, tag=micro_batch, erased_dir=erased_dir)
 
     return _start(records.writeStream.foreachBatch(land), checkpoint, trigger)
 
