@@ -4,16 +4,19 @@ An item that occurs with at most k edits, cut into k + 1 pieces, has one piece
 that occurs unchanged. One automaton finds all pieces of all items in a single
 pass over a text; around each hit, Myers' bit-parallel algorithm computes the
 edit distance of the whole item. Letter case, punctuation and white space are
-taken out of both sides first, so that reformatting is no edit.
+taken out of both sides first, so that reformatting is no edit. An item begins
+and ends where words do: "art" does not occur in "part".
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import ahocorasick
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,7 +62,7 @@ class Matcher:
 
     def __init__(self, items: list[tuple[int | None, str]], error_rate: float):
         self.ids = [item for item, _ in items]
-        self.items = [(text, int(len(text) * error_rate)) for _, text in items]
+        self.items = [(f" {text} ", int(len(text) * error_rate)) for _, text in items]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for i, (text, budget) in enumerate(self.items):
             cuts = [len(text) * k // (budget + 1) for k in range(budget + 2)]
@@ -71,7 +74,8 @@ class Matcher:
         self.automaton.make_automaton()
 
     def match(self, text: str) -> dict[int, int]:
-        """Edit distance of each item that occurs, by its position in the list."""
+        """Edit distance of each item that occurs in a normalised text, by its position in the list."""
+        text = f" {text} "
         around: dict[int, list[int]] = {}
         for end, owners in self.automaton.iter(text):
             for item, offset in owners:
@@ -97,6 +101,12 @@ class Matcher:
         return found
 
 
+@lru_cache(1)
+def _matcher(items: Broadcast, error_rate: float) -> Matcher | None:
+    """The matcher for a lot of items, built once in each worker."""
+    return Matcher(items.value, error_rate) if items.value else None
+
+
 def _passes(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[list[tuple[int | None, str]]]:
     """The items in lots of bounded size, each small enough to send to all executors."""
     lot, size = [], 0
@@ -114,7 +124,10 @@ def _passes(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[list
 def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Pairs of a document and a benchmark item that occurs in it: ``id_col``, ``item_col``, ``distance`` (edits, the least of its occurrences).
 
-    An item of n normalised characters may differ by ``error_rate`` x n edits.
+    An item of n normalised characters may differ by ``error_rate`` x n edits,
+    so short ones (under 20 characters by default) have to occur unchanged. An
+    item of one common word is in every document that uses the word: leave such
+    items out of the benchmark.
     Null and empty texts match nothing, on either side, and an empty benchmark
     gives no rows. Repeated documents and items give their rows again. Every
     item is searched for, also if it has no id or shares one with others.
@@ -127,7 +140,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_
         items = docs.sparkSession.sparkContext.broadcast(lot)
 
         def search(batches: Iterator[pa.RecordBatch], items=items) -> Iterator[pa.RecordBatch]:
-            matcher = Matcher(items.value, error_rate) if items.value else None
+            matcher = _matcher(items, error_rate)
             for part, texts in text_slices(batches, "text"):
                 hits = [(row, matcher.ids[item], distance) for row, text in enumerate(texts if matcher else []) if text for item, distance in matcher.match(normalise(text)).items()]
                 where, which, distances = zip(*hits, strict=True) if hits else ((), (), ())
@@ -144,7 +157,7 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_
         items = docs.sparkSession.sparkContext.broadcast(lot)
 
         def keep(batches: Iterator[pa.RecordBatch], items=items) -> Iterator[pa.RecordBatch]:
-            matcher = Matcher(items.value, error_rate) if items.value else None
+            matcher = _matcher(items, error_rate)
             for part, texts in text_slices(batches, text_col):
                 yield part.filter(pa.array([not (matcher and text and matcher.match(normalise(text))) for text in texts]))
 

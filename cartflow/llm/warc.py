@@ -27,7 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: What follows every WARC record.
-RECORD_END = "\r\n\r\n"
+RECORD_END = b"\r\n\r\n"
+#: The last byte of a compressed record: the top of its size, for all below 16 MB.
+MEMBER_END = b"\0"
 #: Smaller payloads are stored again rather than referred to.
 LEAST_REVISITED = 100
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -136,17 +138,21 @@ def arc_records(archives: DataFrame, number_field: str) -> DataFrame:
 
 
 def _warc_record(lines: dict[str, str | None], block: bytes) -> bytes:
+    """A record compressed by itself, so that tools can seek to it. It ends in ``MEMBER_END``; after one of 16 MB or more an empty member sees to that."""
     lines |= {"WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": str(len(block))}
-    return "\r\n".join(["WARC/1.1", *(f"{name}: {value}" for name, value in lines.items() if value is not None), "", ""]).encode() + block
+    record = "\r\n".join(["WARC/1.1", *(f"{name}: {value}" for name, value in lines.items() if value is not None), "", ""]).encode() + block + RECORD_END
+    member = gzip.compress(record, 6, mtime=0)
+    return member if member.endswith(MEMBER_END) else member + gzip.compress(b"", mtime=0)
 
 
 def convert_archives(archives: DataFrame, warc_path: str, number_field: str = "X-Capture-Number") -> None:
-    """Writes the records of ARC files (their bytes in the column ``content``) as compressed WARC files to ``warc_path``, a new folder.
+    """Writes the records of ARC files (their bytes in the column ``content``) as WARC files to ``warc_path``, a new folder, each record compressed by itself.
 
     Captures are numbered by the HTTP header field ``number_field``. Of those
     with equal payloads of at least 100 bytes, the one with the smallest number
     is kept whole and the others become revisits of it. Captures without a
     number are kept whole. What is no HTTP response becomes a resource.
+    Repeated captures are written again, and without archives there are no files with records.
     """
     records = arc_records(archives, number_field)
     large = records.where(F.octet_length("payload") >= LEAST_REVISITED).where("capture is not null").select("digest", "capture", "record_id", "url", "captured").checkpoint()
@@ -154,6 +160,9 @@ def convert_archives(archives: DataFrame, warc_path: str, number_field: str = "X
     repeated = large.join(first, "digest").where("capture > first.capture").select("capture", "digest", "first").dropDuplicates(["capture", "digest"])
     joined = records.join(repeated, ["capture", "digest"], "left").select(*records.columns, F.col("first.record_id").alias("refers_to"), F.col("first.url").alias("first_url"), F.col("first.captured").alias("first_captured"))
 
+    def stored(lines: dict[str, str | None], block: bytes) -> bytes:
+        return _warc_record(lines, block).removesuffix(MEMBER_END)  # the writer puts it back
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple[int, tuple]]:
             begun = False
@@ -162,7 +171,7 @@ def convert_archives(archives: DataFrame, warc_path: str, number_field: str = "X
                     if not begun:
                         begun = True
                         info = b"software: cartflow\r\nformat: WARC File Format 1.1\r\n"
-                        yield 0, (_warc_record({"WARC-Type": "warcinfo", "WARC-Record-ID": f"<{uuid.uuid5(uuid.NAMESPACE_URL, 'file of ' + r['record_id']).urn}>", "WARC-Date": r["captured"], "Content-Type": "application/warc-fields"}, info),)
+                        yield 0, (stored({"WARC-Type": "warcinfo", "WARC-Record-ID": f"<{uuid.uuid5(uuid.NAMESPACE_URL, 'file of ' + r['record_id']).urn}>", "WARC-Date": r["captured"], "Content-Type": "application/warc-fields"}, info),)
                     revisit, http = r["refers_to"] is not None, bool(r["http_header"])
                     lines = {
                         "WARC-Type": "revisit" if revisit else "response" if http else "resource",
@@ -178,12 +187,12 @@ def convert_archives(archives: DataFrame, warc_path: str, number_field: str = "X
                         "Content-Type": "application/http; msgtype=response" if http else r["content_type"],
                     }
                     block = (r["http_header"] + b"\r\n\r\n" if http else b"") + (b"" if revisit else r["payload"])
-                    yield len(block), (_warc_record(lines, block),)
+                    yield len(block), (stored(lines, block),)
 
         yield from _in_parts(rows(), _schema("value binary"))
 
-    # A string column holds any bytes, and what separates lines is what ends a record.
-    joined.mapInArrow(write, "value binary").select(F.col("value").cast("string")).write.option("lineSep", RECORD_END).option("compression", "gzip").text(warc_path)
+    # A string column holds any bytes, and what ends a line is what ends a compressed record.
+    joined.mapInArrow(write, "value binary").select(F.col("value").cast("string")).write.option("lineSep", MEMBER_END.decode()).option("compression", "none").text(warc_path)
 
 
 def read_warc(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:

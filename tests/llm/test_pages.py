@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import time
+import zlib
 
 import pytest
 
@@ -91,6 +92,28 @@ def test_both_arc_versions_become_warc(spark, tmp_path):
     assert kept.captured == "2001-02-03T04:05:06Z"
 
 
+def test_each_record_is_compressed_by_itself(spark, tmp_path):
+    captures = [("http://a/", 1, b"a" * 200), ("http://b/", 2, b"a" * 200), ("http://c/", 3, bytes(17 << 20)), ("http://d/", 4, b"")]
+    archives = spark.createDataFrame([(arc(1, captures),), (arc(1, captures[:1]),)], "content binary")
+    warc.convert_archives(archives, str(tmp_path / "warc"))
+    starts = []
+    for path in (tmp_path / "warc").glob("part-*"):
+        data = path.read_bytes()
+        while data:
+            member = zlib.decompressobj(31)
+            starts.append(member.decompress(data)[:10])
+            data = member.unused_data
+    assert set(starts) == {b"WARC/1.1\r\n", b""}
+    assert starts.count(b"") == 1  # after the record of 17 MB
+    found = warc.warc_records(spark, str(tmp_path / "warc")).collect()
+    assert sorted((r.url, r.record_type, r.payload and len(r.payload)) for r in found) == [("http://a/", "response", 200)] * 2 + [("http://b/", "revisit", None), ("http://c/", "response", 17 << 20), ("http://d/", "response", b"")]
+
+
+def test_no_archives_give_no_records(spark, tmp_path):
+    warc.convert_archives(spark.createDataFrame([], "content binary"), str(tmp_path / "warc"))
+    assert warc.warc_records(spark, str(tmp_path / "warc")).count() == 0
+
+
 def test_damaged_archives_are_reported():
     whole = arc(1, [("http://a/", 1, b"x" * 50)])
     with pytest.raises(ValueError, match="ends within"):
