@@ -4,8 +4,9 @@ Text that belongs together sits on one path of tags from the root: all
 paragraphs of an article on one, all entries of a menu on another. For every
 path, the length of its texts and their punctuation are added up. Content has
 much of both in each text, menus and notices little of either. The ratios are
-smoothed along the page, fused into one score, and paths over a threshold are
-content. Headings, lists and tables that stand beside content paths belong to
+smoothed along the page and fused into one score with how much text the path
+has in all, and paths over a threshold are content: so a notice that reads like
+the article, but stands alone, is told from it on pages that name nothing. Headings, lists and tables that stand beside content paths belong to
 it however short they are; elements that declare themselves to be navigation,
 advertising, forms or comments do not, unless the article is inside them: layouts
 name what stands beside the text (`sidebar-left`), and some pages are one form.
@@ -229,6 +230,12 @@ def blocks_of(html: str) -> list[tuple[tuple[str, ...], str, int]]:
     return _without_declared(blocks, holders, kinds) if kinds else blocks
 
 
+def _whole(path: tuple[str, ...]) -> tuple[str, ...]:
+    """What a path's text is part of: the innermost article or main element around it, or else the path alone."""
+    depth = max((i for i, name in enumerate(path, 1) if name.partition(".")[0] in ("article", "main")), default=len(path))
+    return path[:depth]
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, joined by an empty line; "" if there is none."""
     blocks = blocks_of(html or "")
@@ -237,12 +244,15 @@ def main_text(html: str | None) -> str:
     paths = {path: i for i, path in enumerate(dict.fromkeys(path for path, _, _ in blocks))}
     of = np.array([paths[path] for path, _, _ in blocks])
     count = np.bincount(of)
-    own = np.bincount(of, [max(0, len(text) - 2 * linked) for _, text, linked in blocks]) / count
+    length = np.bincount(of, [max(0, len(text) - 2 * linked) for _, text, linked in blocks])
+    own = length / count
     marks = np.bincount(of, [len(PUNCTUATION.findall(text)) for _, text, _ in blocks]) / count
     ratios = own * (1 + marks)
     along = np.pad(ratios[of], 1, mode="edge")
     smooth = np.bincount(of, (along[:-2] + 2 * along[1:-1] + along[2:]) / 4) / count
-    score = np.sqrt(ratios * smooth)
+    wholes = {whole: i for i, whole in enumerate(dict.fromkeys(map(_whole, paths)))}
+    part_of = np.array([wholes[_whole(path)] for path in paths])
+    score = np.sqrt(ratios * smooth) * np.sqrt(np.bincount(part_of, length)[part_of])
     content = {path for path, i in paths.items() if score[i] >= THRESHOLD * score.max() and own[i] > 0}
 
     def container(path: tuple[str, ...]) -> tuple[str, ...]:

@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import re
 import time
 import zlib
 
@@ -46,6 +47,27 @@ def test_parts_of_an_article_named_like_its_surroundings():
     assert found == TOLD + "\n\nSearch\n\nWe looked, in vain, for more.\n\nRelated work\n\nOthers wrote stories, too, and some were good."
 
 
+def test_ratios_tell_the_article_on_a_page_without_names():
+    notice, told = "<div>Buy two, and save.</div>", "<p>It went on, with more words, for a while.</p>" * 12
+    found = html.main_text(f"<body>{notice}<div>{STORY}{told}</div><div><a href='/'>Home</a></div></body>")
+    assert found == TOLD + "\n\nIt went on, with more words, for a while." * 12
+
+
+def test_a_short_part_of_a_long_article_stays():
+    told = "<p>It went on, with more words, for a while.</p>" * 100
+    found = html.main_text(f'<article><div class="lead"><p>In short, it ends well.</p></div><div class="text">{told}</div></article>')
+    assert found.startswith("In short, it ends well.\n\nIt went on")
+
+
+def test_stored_pages_keep_their_text_without_names(spark, sf001):
+    def bare(page):
+        return re.sub(r"""\s(?:class|id|role)=(?:"[^"]*"|'[^']*'|[^\s>]+)""", "", re.sub(r"<(/?)(?:article|main)\b", r"<\1div", page))
+
+    pages = [r.html for r in spark.read.parquet(f"{sf001}/pages.parquet").where("html is not null").select("html").collect()]
+    same = [html.main_text(bare(page)) == html.main_text(page) for page in pages]
+    assert sum(same) > 0.9 * len(same)  # the others are so short that the advert beside them has as much text
+
+
 def test_a_megabyte_of_unclosed_tags_takes_no_longer_than_text():
     started = time.perf_counter()
     html.main_text("<p>Some words stand before the damage.</p>" + "<a " * 350_000 + "<!-- x")
