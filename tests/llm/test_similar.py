@@ -3,11 +3,14 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from cartflow.llm import minhash
 from cartflow.llm.components import components
 from cartflow.llm.jaccard import similar_documents
+from cartflow.llm.minhash import connecting
 
 
 def groups(rows, width=5, least=75):
@@ -62,6 +65,35 @@ def test_minhash_groups_equal_those_of_all_pairs(spark, monkeypatch, long):
     assert {x.doc_id: (x.n_shingles, x.component_id) for x in found} == expected
 
 
+def test_minhash_compares_large_clusters_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK_SHINGLES", 150)
+    monkeypatch.setattr(minhash, "PIVOTS", 2)
+    rows = variants(random.Random(7))
+    found = minhash.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {x.doc_id: (x.n_shingles, x.component_id) for x in found} == groups(rows, 2, 80)
+
+
+def test_links_of_a_list_do_not_grow_with_its_pairs():
+    n = 300
+    signature = np.tile(np.arange(minhash.COORDINATES, dtype=np.uint8), (n, 1))
+    signature[np.arange(n), np.arange(n) % minhash.COORDINATES] = 255
+    columns = {"key": [7] * n, "low": [0] * n, "high": [0] * n, "id": range(n), "n_shingles": [90] * n, "component": range(n), "signature": [s.tobytes() for s in signature]}
+    links = minhash._gather(pa.table(columns), minhash.LEAST).to_pylist()
+    assert len(links) == n - 1 and {x for link in links for x in link.values()} == set(range(n))
+
+
+def test_connecting_links_equal_those_of_all_pairs():
+    r = np.random.default_rng(3)
+    reach = lambda m: np.linalg.matrix_power(m + np.eye(len(m)), len(m)) > 0
+    for n in (1, 2, 30, 60):
+        similar = np.triu(r.random((n, n)) < 1.2 / n, 1)
+        similar |= similar.T
+        links, chosen = connecting(np.arange(n), lambda row, others: similar[row, others]), np.zeros((n, n), bool)
+        for a, b in links:
+            chosen[a, b] = chosen[b, a] = True
+        assert len(links) < n and not (chosen & ~similar).any() and (reach(chosen) == reach(similar)).all()
+
+
 def test_minhash_of_odd_rows(odd_documents):
     found = sorted(minhash.near_copies(odd_documents).collect(), key=lambda r: (r.doc_id is None, r.doc_id or 0))
     assert [(r.doc_id, r.n_shingles, r.component_id) for r in found] == [(1, 9, 1), (1, 9, 1), (2, 0, 2), (3, 0, 3), (4, 1, 4), (5, 3, 5), (None, 9, None)]
